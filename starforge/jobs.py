@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import long_star, wide_star
+from starforge.operators.quality import all_pass
+from starforge.plans import integrity, long_star, reports, visits, wide_star
 from starforge.session import new_run_dir
 from starforge.sources.raw import read_long, read_wide
 from starforge.sources.tables import TableStore
@@ -125,3 +126,161 @@ def wide_bridge_inspection_violation(spark: SparkSession, folder: str) -> DataFr
 def refresh_wide_star(spark: SparkSession, folder: str) -> DataFrame:
     counts = wide_star.refresh_wide_star(read_wide(spark, folder), _store(spark, "wide_star"))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# --- reports over the cleaned long feed ----------------------------------------------------
+
+
+def _ls(spark: SparkSession, folder: str) -> DataFrame:
+    return long_star.long_silver_set(read_long(spark, folder))
+
+
+def _ws(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned wide table, written and read back: reports then plan against a plain scan
+    (column pruning, no re-derivation of the 25-slot expressions)."""
+    return _wide_table(spark, folder, "clean_wide_silver")
+
+
+def days_between_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.days_between_inspections(_ls(spark, folder))
+
+
+def reinspection_after_fail(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.reinspection_after_fail(_ls(spark, folder))
+
+
+def repeat_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.repeat_violations(_ls(spark, folder))
+
+
+def inspection_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.inspection_episodes(_ls(spark, folder))
+
+
+def restaurant_yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.restaurant_yearly_summary(_ls(spark, folder))
+
+
+def restaurant_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return visits.restaurant_history_scd2(_ls(spark, folder))
+
+
+def zip_monthly_fail_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.zip_monthly_fail_rate(_ls(spark, folder))
+
+
+def rolling_fail_rate_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rolling_fail_rate_by_zip(_ls(spark, folder))
+
+
+def top_violation_codes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_violation_codes_by_year(_ls(spark, folder))
+
+
+def top_cited_restaurants_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_cited_restaurants_by_zip(_ls(spark, folder))
+
+
+def severity_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.severity_mix_by_category(_ls(spark, folder))
+
+
+def restaurant_attribute_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.restaurant_attribute_variants(_ls(spark, folder))
+
+
+def latest_restaurant_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    snap = reports.latest_restaurant_snapshot(_ls(spark, folder))
+    return snap.drop("_inspection_date", "_inspection_id")
+
+
+def approx_distinct_licences_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_licences_by_month(_ls(spark, folder))
+
+
+def sample_inspections_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sample_inspections_by_zip(_ls(spark, folder))
+
+
+# --- reports over the cleaned wide feed ----------------------------------------------------
+
+
+def wide_score_by_zip_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.wide_score_by_zip_month(_ws(spark, folder))
+
+
+def wide_critical_flag_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.wide_critical_flag_agreement(_ws(spark, folder))
+
+
+def approx_score_quantiles_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_score_quantiles_by_zip(_ws(spark, folder))
+
+
+def approx_frequent_violation_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_frequent_violation_texts(_ws(spark, folder))
+
+
+def unpivot_violation_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unpivot_violation_slots(_ws(spark, folder))
+
+
+# --- reports over both feeds and the raw tables --------------------------------------------
+
+
+def normalized_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    ws = wide_star.wide_silver_set(read_wide(spark, folder))
+    return reports.normalized_name_groups(_ls(spark, folder), ws)
+
+
+def conformed_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.conformed_inspections(_ls(spark, folder), _ws(spark, folder))
+
+
+def full_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.full_calendar_dimension(_ls(spark, folder), _ws(spark, folder))
+
+
+def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_arriving_rows(read_long(spark, folder), read_wide(spark, folder))
+
+
+def redelivered_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.redelivered_inspections(read_long(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.column_null_profile(
+        {"insp_long": read_long(spark, folder), "insp_wide": read_wide(spark, folder)}
+    )
+
+
+def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw_long, raw_wide = read_long(spark, folder), read_wide(spark, folder)
+    return reports.file_load_audit(
+        raw_long,
+        long_star.long_silver_scored(raw_long),
+        all_pass(long_star.long_rules()),
+        raw_wide,
+        wide_star.wide_silver_derived(raw_wide),
+        all_pass([wide_star.score_check()] + wide_star.wide_rules()),
+    )
+
+
+def star_key_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    long_store, wide_store = _store(spark, "long_star"), _store(spark, "wide_star")
+    long_star.refresh_long_star(read_long(spark, folder), long_store)
+    wide_star.refresh_wide_star(read_wide(spark, folder), wide_store)
+    return integrity.star_key_integrity({"long": long_store, "wide": wide_store})
+
+
+def duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    long_store, wide_store = _store(spark, "long_star"), _store(spark, "wide_star")
+    long_star.refresh_long_star(read_long(spark, folder), long_store, upto="long_fact_inspection")
+    wide_star.refresh_wide_star(read_wide(spark, folder), wide_store, upto="wide_fact_inspection")
+    return integrity.duplicate_fact_keys(
+        {
+            "long": long_store.read("long_fact_inspection"),
+            "wide": wide_store.read("wide_fact_inspection"),
+        }
+    )
