@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.quality import all_pass
-from starforge.plans import integrity, long_star, reports, visits, wide_star
+from starforge.plans import integrity, landing, long_star, reports, visits, wide_star
 from starforge.session import new_run_dir
-from starforge.sources.raw import read_long, read_wide
+from starforge.sources.raw import read_long, read_table, read_wide
 from starforge.sources.tables import TableStore
 
 
@@ -284,3 +284,28 @@ def duplicate_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
             "wide": wide_store.read("wide_fact_inspection"),
         }
     )
+
+
+# --- landed CSV files ----------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_files")
+
+
+def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_header_check(_landing(spark, folder))
+
+
+def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, "csv_malformed_records")
+    return store.replace(landing.csv_malformed_records(_landing(spark, folder)), "csv_malformed_records", "bronze")
+
+
+def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Infer each feed's column types and store the schema beside the ingest checkpoints
+    (``<run>/checkpoints/schema``), where later ingests can read it back."""
+    run = new_run_dir(spark, "csv_schema_inference")
+    schema = landing.csv_schema_inference(_landing(spark, folder))
+    schema.write.mode("overwrite").parquet(f"{run}/checkpoints/schema")
+    return spark.read.parquet(f"{run}/checkpoints/schema")
