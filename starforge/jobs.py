@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.quality import all_pass
-from starforge.plans import integrity, landing, long_star, reports, visits, wide_star
+from starforge.plans import (
+    incremental,
+    integrity,
+    landing,
+    long_star,
+    models,
+    reports,
+    visits,
+    wide_star,
+)
 from starforge.session import new_run_dir
 from starforge.sources.raw import read_long, read_table, read_wide
 from starforge.sources.tables import TableStore
@@ -309,3 +318,46 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     schema = landing.csv_schema_inference(_landing(spark, folder))
     schema.write.mode("overwrite").parquet(f"{run}/checkpoints/schema")
     return spark.read.parquet(f"{run}/checkpoints/schema")
+
+
+# --- incremental maintenance, entity resolution and models ---------------------------------
+
+
+def incremental_long_silver(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Apply the raw long rows as ``parts`` increments of ascending load time, then apply the
+    last one again (a no-op), and return the maintained table."""
+    table = incremental.IncrementalLongSilver(spark, new_run_dir(spark, "incremental_long_silver"))
+    increments = incremental.load_increments(read_long(spark, folder), parts)
+    for i, inc in enumerate(increments):
+        table.apply(inc, f"{i:04d}")
+    table.apply(increments[-1], f"{len(increments) - 1:04d}")
+    return table.rows()
+
+
+def restaurant_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    dim = long_star.long_dim_restaurant(_ls(spark, folder))
+    return models.restaurant_entity_resolution(dim)
+
+
+def near_duplicate_violation_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return models.near_duplicate_violation_notes(_ls(spark, folder))
+
+
+def fail_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on units dated before 2024, store the model, write and return the test scores."""
+    run = new_run_dir(spark, "fail_risk_model")
+    units = models.inspection_units(_ls(spark, folder))
+    store = TableStore(spark, run)
+    units = store.replace(units, "fail_risk_units", "gold")
+    model = models.train_fail_risk(units)
+    model.write().overwrite().save(f"{run}/model")
+    return store.replace(models.score_fail_risk(model, units), "fail_risk_scores", "gold")
+
+
+def violation_text_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    ws = _ws(spark, folder)
+    return models.violation_text_clusters(_ls(spark, folder), wide_star.slot_texts(ws))
+
+
+def wide_score_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.wide_score_forecast(_ws(spark, folder))
