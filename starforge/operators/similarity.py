@@ -23,24 +23,28 @@ def jaccard(a, b):
 
 
 def near_duplicate_pairs(
-    texts: DataFrame, text_col: str, threshold: float = 0.8, bands: int = 25, rows: int = 5, seed: int = 7
+    texts: DataFrame, text_col: str, threshold: float = 0.8, bands: int = 10, rows: int = 4, seed: int = 7
 ) -> DataFrame:
     """Pairs of distinct texts (``text_a < text_b``) whose word sets have Jaccard similarity at
     least ``threshold``, with the exact similarity.
 
-    Each text gets ``bands * rows`` MinHash values (one aggregate pass over its words, using
-    seeded ``xxhash64``); texts sharing all ``rows`` values of some band become candidates, and
-    every candidate is verified exactly, so no returned pair is below the threshold. With the
-    defaults a pair at 0.8 is a candidate with probability above 0.9999.
+    Texts are keyed by a 128-bit hash so the shuffles carry ids, not long texts. Each text gets
+    ``bands * rows`` MinHash values (one aggregate pass over its words, seeded ``xxhash64``);
+    texts sharing all ``rows`` values of some band become candidates, and every candidate is
+    verified exactly, so no returned pair is below the threshold. With the defaults a pair at
+    0.8 becomes a candidate with probability above 0.99.
     """
-    sets = word_sets(texts.select(text_col).distinct(), text_col)
+    sets = word_sets(texts.select(text_col).distinct(), text_col).select(
+        F.xxhash64(F.lit(0), "text").alias("id1"), F.xxhash64(F.lit(1), "text").alias("id2"),
+        "text", "words",
+    )
     k = bands * rows
-    exploded = sets.select("text", F.explode("words").alias("w"))
-    sig = exploded.groupBy("text").agg(
+    exploded = sets.select("id1", "id2", F.explode("words").alias("w"))
+    sig = exploded.groupBy("id1", "id2").agg(
         *[F.min(F.xxhash64(F.lit(seed * 1_000_003 + i), F.col("w"))).alias(f"h{i}") for i in range(k)]
     )
     buckets = sig.select(
-        "text",
+        "id1", "id2",
         F.explode(
             F.array(
                 *[
@@ -52,18 +56,25 @@ def near_duplicate_pairs(
                 ]
             )
         ).alias("bb"),
-    ).select("text", "bb.band", "bb.bucket")
+    ).select("id1", "id2", "bb.band", "bb.bucket")
     a = buckets.alias("a")
     b = buckets.alias("b")
+    a_key = F.struct(F.col("a.id1"), F.col("a.id2"))
+    b_key = F.struct(F.col("b.id1"), F.col("b.id2"))
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .filter(F.col("a.text") < F.col("b.text"))
-        .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
+        .filter(a_key < b_key)
+        .select(
+            F.col("a.id1").alias("a1"), F.col("a.id2").alias("a2"),
+            F.col("b.id1").alias("b1"), F.col("b.id2").alias("b2"),
+        )
         .distinct()
     )
-    wa = sets.select(F.col("text").alias("text_a"), F.col("words").alias("wa"))
-    wb = sets.select(F.col("text").alias("text_b"), F.col("words").alias("wb"))
-    scored = cand.join(wa, "text_a").join(wb, "text_b").select(
-        "text_a", "text_b", jaccard(F.col("wa"), F.col("wb")).alias("similarity")
+    sa = sets.select(F.col("id1").alias("a1"), F.col("id2").alias("a2"), F.col("text").alias("ta"), F.col("words").alias("wa"))
+    sb = sets.select(F.col("id1").alias("b1"), F.col("id2").alias("b2"), F.col("text").alias("tb"), F.col("words").alias("wb"))
+    scored = cand.join(sa, ["a1", "a2"]).join(sb, ["b1", "b2"]).select(
+        "ta", "tb", jaccard(F.col("wa"), F.col("wb")).alias("similarity")
+    ).filter(F.col("similarity") >= threshold)
+    return scored.select(
+        F.least("ta", "tb").alias("text_a"), F.greatest("ta", "tb").alias("text_b"), "similarity"
     )
-    return scored.filter(F.col("similarity") >= threshold)
