@@ -27,7 +27,8 @@ def previous_in_order(
     """Attach, for every row, the ``carry`` columns and ``day`` of the row just before it in the
     entity's order ``(day, *order)``; NULL for the entity's first row.
 
-    The order must be total within an entity (rows distinct on ``(day, *order)``).
+    The order must be total within an entity (rows distinct on ``(day, *order)``), and
+    ``entity`` and ``day`` must not be NULL (callers filter such rows first).
     """
     within = Window.partitionBy(entity, day).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = df.select(
