@@ -6,4 +6,12 @@ pipelines and reports (``plans``). ``starforge.jobs`` exposes every table and re
 function of ``(spark, folder)`` that reads the raw tables from ``folder``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the package's task-side helpers (pandas UDFs, CSV record splitting, streaming state
+# functions) with the job itself, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "streaming", "plans", "jobs"]
