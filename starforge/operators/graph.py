@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import stored
+
 
 def group_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member.
@@ -20,27 +22,57 @@ def group_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component (``id``, ``component``).
 
-    Minimum-label propagation: each round every node takes the smallest label among itself
-    and its neighbours. Each round's labels are checkpointed to the session's checkpoint
-    folder, which cuts the lineage so a lost executor only recomputes one round.
+    Links are rewired in rounds until a round changes nothing. Each round has two steps: every
+    node passes its larger neighbours to its smallest one, then does the same with its smaller
+    neighbours. Long chains shrink by a large factor per round, and the links end as one star
+    per component. Each round is written to the session's checkpoint folder, so a lost executor
+    repeats one round at most.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels, both.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("component")
+    links = _round(
+        edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).filter(
+            F.col("a") > F.col("b")
         )
-        new = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "id").filter(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+    )
+    state = _fingerprint(links)
+    while state[0]:
+        links = _round(_small_star(_large_star(links)))
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    return labels
+    labels = links.select(F.col("a").alias("id"), F.col("b").alias("_hub"))
+    return nodes.select("id").distinct().join(labels, "id", "left").select(
+        "id", F.coalesce("_hub", "id").alias("component")
+    )
+
+
+def _round(links: DataFrame) -> DataFrame:
+    return stored(links.distinct(), "components")
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and a checksum that does not depend on their order."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node it knows, itself included."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    hubs = both.groupBy("a").agg(F.min("b").alias("_low"))
+    return (
+        both.filter(F.col("b") > F.col("a"))
+        .join(hubs, "a")
+        .select(F.col("b").alias("a"), F.least("a", "_low").alias("b"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    hubs = links.groupBy("a").agg(F.min("b").alias("_low"))
+    moved = links.join(hubs, "a").filter(F.col("b") > F.col("_low"))
+    return moved.select(F.col("b").alias("a"), F.col("_low").alias("b")).unionByName(
+        hubs.select("a", F.col("_low").alias("b"))
+    )

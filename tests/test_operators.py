@@ -59,6 +59,15 @@ def test_connected_components_matches_union_find(spark):
     assert got == want
 
 
+def test_connected_components_follow_long_chains(spark):
+    order = list(range(300))
+    random.Random(7).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src int, dst int")
+    nodes = spark.createDataFrame([(i,) for i in range(-2, 300)], "id int")
+    got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {i: min(i, 0) for i in range(-2, 300)}
+
+
 def test_near_duplicate_pairs_match_brute_force(spark):
     rnd = random.Random(9)
     vocab = [f"w{i}" for i in range(40)]
