@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import ngram_lm, simhash, winnowing
+from starforge.llm import line_dedup, mixing, ngram_lm, quality, simhash, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with multi-line passages left only where they occur first."""
+    return line_dedup.without_repeated_chunks(_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture takes from each document when sources weigh 1, 2, 3 in turn and
+    none is taken more than three times."""
+    docs = _table(spark, folder, "documents")
+    taken = mixing.mixture(docs, mixing.cycled_weights(docs))
+    return taken.select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, distances to the language's usual text, and whether each document is kept."""
+    return quality.judged(_table(spark, folder, "documents"))
