@@ -5,10 +5,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import line_dedup, mixing, ngram_lm, quality, simhash, winnowing
+from starforge.llm import licences, line_dedup, link_graph, mixing, ngram_lm, pii, quality, simhash, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,40 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distances to the language's usual text, and whether each document is kept."""
     return quality.judged(_table(spark, folder, "documents"))
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or whose notice one of its lines holds."""
+    return licences.licence_labels(_table(spark, folder, "documents"))
+
+
+#: Beginnings of URLs that are known to be good or bad.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each web page, by ``URL_RULES`` and by the trust its host gets from links."""
+    return link_graph.judged_pages(_table(spark, folder, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in each document. ``base_sha256`` digests what
+    the fixed patterns find as ``kind:start:end``; ``spans`` also lists what the model adds."""
+    docs = _table(spark, folder, "documents")
+    found = pii.personal_data(docs, pii.fit(pii.sample_regions(docs)))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(k) for k in pii.KINDS], F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )

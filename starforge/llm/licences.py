@@ -45,3 +45,106 @@ def _places(words: Column, phrase: str) -> Column:
     return F.transform(
         before, lambda _, i: F.aggregate(F.slice(before, 1, i + 1), F.lit(0), lambda a, x: a + x) + i * size
     )
+
+
+def _notice_words(notices: list[tuple[str, str]], containment: float) -> list[dict]:
+    """Each notice's distinct words, and how many of them a text block must have."""
+    out = []
+    for label, text in notices:
+        spaced = "".join(c if c.isalnum() else " " for c in text).lower()
+        words = sorted(set(spaced.split()))
+        out.append({"label": label, "words": words, "needed": ceil(containment * len(words) - 1e-9)})
+    return out
+
+
+def _matches(blocks: DataFrame, notices: list[dict]) -> DataFrame:
+    """Exact set-similarity join of text blocks (``id``, ``block``: its words that any notice has)
+    with the notices: ``id``, ``label`` and ``share`` of the notice's words in the block.
+
+    Words are ordered from rare to frequent over all blocks. A block that has enough of a notice's
+    words shares one among the first of each, so only those meet. Pairs that cannot reach the
+    needed number, by their length or by what can still follow the shared word, are dropped before
+    the words are counted.
+    """
+    spark = blocks.sparkSession
+    counts = blocks.select(F.explode("block").alias("word")).groupBy("word").count()
+    often = {r["word"]: r["count"] for r in counts.collect()}  # no more words than the notices have
+    order = sorted({w for n in notices for w in n["words"]}, key=lambda w: (often.get(w, 0), w))
+    rows = []
+    for number, notice in enumerate(notices):
+        ranks = sorted(order.index(w) + 1 for w in notice["words"])
+        for place, rank in enumerate(ranks[: len(ranks) - notice["needed"] + 1]):
+            rows.append((number, notice["label"], ranks, notice["needed"], rank, place))
+    kinds = "notice int, label string, wanted array<int>, needed int, rank int, n_place int"
+    prefixes = spark.createDataFrame(rows, kinds)
+    least = min(n["needed"] for n in notices)
+
+    known = F.array(*[F.lit(w) for w in order])
+    ranked = blocks.select(
+        "id", F.array_sort(F.transform("block", lambda w: F.array_position(known, w).cast("int"))).alias("ranks")
+    )
+    size = F.size("ranks")
+    first = ranked.select("id", "ranks", F.posexplode(F.slice("ranks", 1, size - least + 1)).alias("b_place", "rank"))
+    can_follow = F.least(F.size("wanted") - F.col("n_place"), size - F.col("b_place"))
+    shared = F.size(F.array_intersect("ranks", "wanted"))
+    return (
+        first.join(F.broadcast(prefixes), "rank")
+        .filter((size >= F.col("needed")) & (can_follow >= F.col("needed")))
+        .filter(shared >= F.col("needed"))
+        .select("id", "label", (shared / F.size("wanted")).alias("share"))
+    )
+
+
+def licence_labels(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    notices: list[tuple[str, str]] = NOTICES,
+    containment: float = 0.8,
+) -> DataFrame:
+    """Licences named in each text, with DataFrame functions only.
+
+    Returns ``id_col``, ``n_words``, ``n_base`` (places of a phrase of ``PHRASES``), ``first_word``
+    and ``last_word`` (the first and last such place, in words from 0), ``base_labels`` (of the
+    phrases), ``labels`` (also of ``notices`` of which a line has the share ``containment`` of
+    the distinct words) and ``score``: 1 for a phrase, else the largest share found, else 0.
+
+    Words are runs of letters, digits and non-ASCII characters; case does not matter. Labels are
+    sorted. NULL counts as an empty text. Rows that share an id share the labels of ``notices``.
+    """
+    wanted = _notice_words(notices, containment)
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for n in wanted for w in n["words"]})])
+    least = min(n["needed"] for n in wanted)
+    phrases = list(PHRASES)
+    blocks = F.transform(
+        F.split("text", "\n", -1), lambda line: F.array_intersect(F.split(_words(line), " "), vocabulary)
+    )
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    none = F.array().cast("array<int>")
+    scanned = docs.select(F.col(id_col).alias("id"), text.alias("text"), _words(text).alias("words")).select(
+        "id",
+        F.regexp_count("text", F.lit(_SEPARATORS.replace("[", "[^", 1))).cast("long").alias("n_words"),
+        *[
+            F.when(F.col("words").contains(f" {p} "), _places(F.col("words"), p)).otherwise(none).alias(f"places_{i}")
+            for i, p in enumerate(phrases)
+        ],
+        F.filter(blocks, lambda b: F.size(b) >= least).alias("blocks"),
+    )
+    scanned = stored(scanned, "licence-blocks")
+    matches = _matches(scanned.select("id", F.explode("blocks").alias("block")), wanted)
+    found = matches.groupBy("id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+
+    places = F.concat(*[F.col(f"places_{i}") for i in range(len(phrases))])
+    named = [F.when(F.size(f"places_{i}") > 0, F.lit(PHRASES[p])) for i, p in enumerate(phrases)]
+    base = F.array_compact(F.array(*named))
+    both = F.array_union(base, F.coalesce("more", F.array().cast("array<string>")))
+    return scanned.join(found, "id", "left").select(
+        F.col("id").alias(id_col),
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(both), ",").alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
+    )
