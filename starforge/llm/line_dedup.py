@@ -86,7 +86,8 @@ def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: s
     repeated = stored(_chunk_hashes(rows).groupBy("hash").count().filter("count > 1").select("hash"), "chunk-hashes")
     found = stored(_repeated_chunks(rows, hash_filter(repeated, "hash")), "repeated-chunks")
     place = F.struct("id", "version", "first")
-    kept = found.groupBy("hash", "chunk").agg(F.min(place).alias("kept"))
+    # Written out, so that Spark can split a passage that very many documents have in the join.
+    kept = stored(found.groupBy("hash", "chunk").agg(F.min(place).alias("kept")), "kept-chunks")
     removed = (
         found.join(kept, ["hash", "chunk"])
         .filter(place != F.col("kept"))
