@@ -346,7 +346,7 @@ def near_duplicate_violation_notes(spark: SparkSession, folder: str) -> DataFram
 def fail_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on units dated before 2024, store the model, write and return the test scores."""
     run = new_run_dir(spark, "fail_risk_model")
-    units = models.inspection_units(_ls(spark, folder))
+    units = models.with_fail_rates(models.inspection_units(_ls(spark, folder)))
     store = TableStore(spark, run)
     units = store.replace(units, "fail_risk_units", "gold")
     model = models.train_fail_risk(units)

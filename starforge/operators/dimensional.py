@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a lookup join may broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most copies of one row that a task expands in one go.
+REPEAT_CHUNK = 100_000
 
 
 def distinct_dimension(df: DataFrame, cols: Sequence[Column | str]) -> DataFrame:
@@ -30,13 +30,11 @@ def lookup_join(
     rows: DataFrame,
     dim: DataFrame,
     on: Sequence[tuple[str, str]],
-    dim_rows: int | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner equi-join of ``rows`` to ``dim`` on ``(row_col, dim_col)`` pairs; NULL never matches.
 
-    The dimension is broadcast only when its row count is known and within ``row_limit``;
-    otherwise the join is left to the planner (sort-merge with AQE skew splitting).
+    How to join is left to Spark, which broadcasts a side only if its size in bytes allows it and
+    otherwise splits skewed keys at run time.
     """
     r = rows.alias("_r")
     d = dim.alias("_d")
@@ -44,8 +42,6 @@ def lookup_join(
     for rc, dc in on:
         c = F.col(f"_r.`{rc}`") == F.col(f"_d.`{dc}`")
         cond = c if cond is None else cond & c
-    if dim_rows is not None and dim_rows <= row_limit:
-        d = F.broadcast(d)
     return r.join(d, cond, "inner")
 
 
@@ -53,8 +49,20 @@ def repeat_rows(df: DataFrame, count_col: str) -> DataFrame:
     """Emit each row ``count_col`` times and drop the count column.
 
     Joins over pre-aggregated ``(tuple, count)`` inputs use this to restore the multiplicity
-    of the row-level join after the shuffle; the repeated columns are computed once per tuple.
+    of the row-level join after the shuffle; the repeated columns are computed once per tuple. A
+    large count is cut into chunks that are dealt out evenly before they are expanded.
     """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = split_counts(df, count_col).repartition(partitions)
     keep = [F.col(f"`{c}`") for c in df.columns if c != count_col]
     rep = F.explode(F.array_repeat(F.lit(True), F.col(count_col).cast("int")))
-    return df.select(*keep, rep.alias("_rep")).drop("_rep")
+    return chunks.select(*keep, rep.alias("_rep")).drop("_rep")
+
+
+def split_counts(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Rows whose counts are ``chunk`` at most and add up to the count of each row of ``df``;
+    counts below 1 give no row."""
+    count = F.col(f"`{count_col}`").cast("long")
+    starts = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1, F.lit(chunk).cast("long")))
+    out = df.withColumn("_start", F.explode(starts))
+    return out.withColumn(count_col, F.least(count - F.col("_start"), F.lit(chunk))).drop("_start")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans.long_star import SILVER_LONG_COLUMNS, clean_long_silver
+from starforge.sources.tables import read_if_written
 
 
 class IncrementalLongSilver:
@@ -26,10 +27,7 @@ class IncrementalLongSilver:
         self.root = root.rstrip("/")
 
     def _read(self, sub: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{sub}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_if_written(self.spark, f"{self.root}/{sub}", schema)
 
     def applied_loads(self) -> DataFrame:
         return self._read("applied_loads", "load_dt timestamp")
@@ -66,7 +64,7 @@ def load_increments(raw: DataFrame, parts: int = 3) -> list[DataFrame]:
     """Split raw rows into ``parts`` increments of ascending load time, at approximate
     quantiles of ``load_dt`` (only the cut points reach the driver)."""
     timed = raw.withColumn("_t", F.unix_micros("load_dt").cast("double"))
-    cuts = timed.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.0)
+    cuts = timed.approxQuantile("_t", [i / parts for i in range(1, parts)], 0.001)
     bounds = [float("-inf")] + sorted(cuts) + [float("inf")]
     return [
         timed.filter((F.col("_t") > lo) & (F.col("_t") <= hi)).drop("_t")

@@ -180,14 +180,10 @@ def long_fact_inspection(
     dim_restaurant: DataFrame,
     dim_date: DataFrame,
     dim_type: DataFrame,
-    restaurant_rows: int | None = None,
-    type_rows: int | None = None,
 ) -> DataFrame:
     """Every cleaned row with its restaurant, date and type keys; repeats and fan-out kept.
 
-    The date dimension holds at most one row per calendar day, so it is always broadcast. The
-    restaurant and type dimensions are broadcast only when their counted size allows; otherwise
-    the planner chooses (AQE still turns a small side into a broadcast at run time).
+    Spark chooses how to join from the sizes of the dimensions, also at run time.
     """
     base = ls.select(
         "inspection_id", "license", "address", "zip", "inspection_date",
@@ -196,14 +192,13 @@ def long_fact_inspection(
     r = dim_restaurant.select("license_number", "address", "zip_code", "restaurant_key")
     j = lookup_join(
         base, r, [("license", "license_number"), ("address", "address"), ("zip", "zip_code")],
-        dim_rows=restaurant_rows,
     ).select("_r.*", "_d.restaurant_key")
     d = dim_date.select("full_date", "date_key")
-    j = lookup_join(j, d, [("inspection_date", "full_date")], dim_rows=0).select(
+    j = lookup_join(j, d, [("inspection_date", "full_date")]).select(
         "_r.*", "_d.date_key"
     )
     t = dim_type.select("inspection_type_name", "inspection_type_sk")
-    j = lookup_join(j, t, [("inspection_type", "inspection_type_name")], dim_rows=type_rows).select(
+    j = lookup_join(j, t, [("inspection_type", "inspection_type_name")]).select(
         "_r.*", "_d.inspection_type_sk"
     )
     return j.select(
@@ -227,7 +222,6 @@ def long_bridge_inspection_violation(
     ls: DataFrame,
     fact: DataFrame,
     dim_violation: DataFrame,
-    violation_rows: int | None = None,
 ) -> DataFrame:
     """Each cleaned row paired with every fact row of its inspection and every dimension row
     of its code: n rows times m fact rows per inspection, all repeats kept.
@@ -242,7 +236,7 @@ def long_bridge_inspection_violation(
         .agg(F.count(F.lit(1)).alias("_ns"))
     )
     v = dim_violation.select("violation_code", "violation_key")
-    sv = lookup_join(s, v, [("violation_code", "violation_code")], dim_rows=violation_rows).select(
+    sv = lookup_join(s, v, [("violation_code", "violation_code")]).select(
         "_r.*", "_d.violation_key"
     )
     f = fact.groupBy("inspection_id", "inspection_fact_key").agg(F.count(F.lit(1)).alias("_nf"))
@@ -294,18 +288,15 @@ def refresh_long_star(raw: DataFrame, store: TableStore, upto: str | None = None
     d_viol = write(long_dim_violation(ls), "long_dim_violation", "gold")
     if upto in LONG_STAR_TABLES[1:5]:
         return counts
-    rows = dict(counts)
     fact = write(
-        long_fact_inspection(
-            ls, d_rest, d_date, d_type, rows["long_dim_restaurant"], rows["long_dim_inspection_type"]
-        ),
+        long_fact_inspection(ls, d_rest, d_date, d_type),
         "long_fact_inspection",
         "gold",
     )
     if upto == "long_fact_inspection":
         return counts
     write(
-        long_bridge_inspection_violation(ls, fact, d_viol, rows["long_dim_violation"]),
+        long_bridge_inspection_violation(ls, fact, d_viol),
         "long_bridge_inspection_violation",
         "gold",
     )

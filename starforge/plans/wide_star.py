@@ -170,8 +170,6 @@ def wide_fact_inspection(
     dim_restaurant: DataFrame,
     dim_date: DataFrame,
     dim_type: DataFrame,
-    restaurant_rows: int | None = None,
-    type_rows: int | None = None,
 ) -> DataFrame:
     """Every cleaned row with its restaurant, date and type keys; repeats and fan-out kept."""
     base = ws.select(
@@ -183,14 +181,13 @@ def wide_fact_inspection(
     j = lookup_join(
         base, r,
         [("restaurant_name", "restaurant_name"), ("street_address", "street_address"), ("zip", "zip")],
-        dim_rows=restaurant_rows,
     ).select("_r.*", "_d.restaurant_key")
     d = dim_date.select("full_date", "date_key")
-    j = lookup_join(j, d, [("inspection_date", "full_date")], dim_rows=0).select(
+    j = lookup_join(j, d, [("inspection_date", "full_date")]).select(
         "_r.*", "_d.date_key"
     )
     t = dim_type.select("inspection_type_name", "inspection_type_sk")
-    j = lookup_join(j, t, [("inspection_type", "inspection_type_name")], dim_rows=type_rows).select(
+    j = lookup_join(j, t, [("inspection_type", "inspection_type_name")]).select(
         "_r.*", "_d.inspection_type_sk"
     )
     fact_key = hash_key_composite(
@@ -291,11 +288,8 @@ def refresh_wide_star(raw: DataFrame, store: TableStore, upto: str | None = None
     write(wide_dim_violation(ws), "wide_dim_violation", "gold")
     if upto in WIDE_STAR_TABLES[1:5]:
         return counts
-    rows = dict(counts)
     fact = write(
-        wide_fact_inspection(
-            ws, d_rest, d_date, d_type, rows["wide_dim_restaurant"], rows["wide_dim_inspection_type"]
-        ),
+        wide_fact_inspection(ws, d_rest, d_date, d_type),
         "wide_fact_inspection",
         "gold",
     )

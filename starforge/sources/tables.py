@@ -11,7 +11,9 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _ident(name: str) -> str:
@@ -20,6 +22,16 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows if there is no such folder yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class TableStore:
     """Durable tables under one root folder (normally below ``spark.checkpoint.dir``)."""
 
@@ -38,15 +50,24 @@ class TableStore:
         self.register(name, path, tier)
         return self.read(name)
 
-    def register(self, name: str, path: str, tier: str, fmt: str = "parquet") -> None:
-        """(Re)register ``name`` over ``path`` with its tier; data files are never touched."""
+    def register(self, name: str, path: str, tier: str, partitioned: bool = False) -> None:
+        """(Re)register ``name`` over ``path`` with its tier; data files are never touched.
+
+        Only a table that a store registered is replaced; any other of that name is an error.
+        ``partitioned`` says that the files lie in ``column=value`` folders.
+        """
         ident = _ident(name)
+        if self.spark.catalog.tableExists(name) and "refresh_id" not in self.properties(name):
+            raise ValueError(f"table {name} exists and was not made by a table store")
         self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
         self.spark.sql(
-            f"CREATE TABLE {ident} USING {fmt} LOCATION '{path}' "
+            f"CREATE TABLE {ident} USING parquet LOCATION '{path}' "
             f"TBLPROPERTIES ('quality' = '{tier}', 'refresh_id' = '{self.refresh_id}')"
         )
 
+        if partitioned:
+            self.spark.catalog.recoverPartitions(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -25,6 +25,7 @@ def raw_file_stream(spark: SparkSession, source_dir: str, schema: StructType) ->
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", True)
+        .option("maxFileAge", "36500d")  # a file may arrive long after the newest one
         .parquet(source_dir)
     )
 
