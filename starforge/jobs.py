@@ -174,6 +174,19 @@ def restaurant_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return visits.restaurant_history_scd2(_ls(spark, folder))
 
 
+def visits_with_restaurant_version(spark: SparkSession, folder: str) -> DataFrame:
+    ls = _ls(spark, folder)
+    return visits.visits_with_restaurant_version(ls, visits.restaurant_history_scd2(ls))
+
+
+def inspection_result_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.inspection_result_cube(_ls(spark, folder))
+
+
+def violation_code_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.violation_code_pairs(_ls(spark, folder))
+
+
 def zip_monthly_fail_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.zip_monthly_fail_rate(_ls(spark, folder))
 

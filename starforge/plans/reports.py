@@ -370,15 +370,21 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, NULL share and exact distinct non-NULL values.
 
     Distinct values are counted by unpivoting every column to ``(column, value)`` pairs and
-    aggregating once, rather than one distinct aggregate per column.
+    aggregating once, rather than one distinct aggregate per column. Long values are replaced by a
+    digest before the shuffle. An empty table has a row per column with no NULL share.
     """
+
+    def value(column: str) -> F.Column:
+        text = F.col(f"`{column}`").cast("string")
+        return F.when(F.length(text) > 32, F.sha2(text, 256)).otherwise(text)
+
     parts = []
     for name, df in tables.items():
         pairs = df.select(
             F.explode(
                 F.array(
                     *[
-                        F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("string").alias("v"))
+                        F.struct(F.lit(c).alias("c"), value(c).alias("v"))
                         for c in df.columns
                     ]
                 )
@@ -394,9 +400,12 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.count("v").alias("distinct_values"),
     )
+    names = [(name, column) for name, df in tables.items() for column in df.columns]
+    every = allp.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    out = every.join(out, ["table_name", "column_name"], "left").fillna(0)
     return out.select(
         "table_name", "column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-        (F.col("nulls") / F.col("rows")).cast("double").alias("null_fraction"),
+        F.try_divide("nulls", "rows").cast("double").alias("null_fraction"),
         F.col("distinct_values").cast("bigint"),
     )
 
@@ -433,3 +442,61 @@ def file_load_audit(
         audit("wide", raw_wide, wide_derived, wide_pass)
     )
 
+
+
+def inspection_result_cube(ls: DataFrame) -> DataFrame:
+    """Inspections and failures for every subset of year, category and risk. ``grouped_by`` names
+    the subset, which tells a NULL risk from a subtotal."""
+    dims = ["year", "inspection_category", "risk_category"]
+    rows = ls.groupBy(
+        F.year("inspection_date").alias("year"),
+        inspection_category(F.col("inspection_type")).alias("inspection_category"),
+        F.col("risk").alias("risk_category"),
+        "inspection_id",
+    ).agg(F.coalesce(F.max(_fail_flag(ls)), F.lit(False)).alias("_failed"))
+    totals = rows.cube(*dims).agg(
+        F.grouping_id().alias("_left_out"),
+        F.count_distinct("inspection_id").alias("inspections"),
+        F.count_distinct(F.when(F.col("_failed"), F.col("inspection_id"))).alias("failed"),
+    )
+    kept = [F.when(F.col("_left_out").bitwiseAND(4 >> i) == 0, F.lit(d)) for i, d in enumerate(dims)]
+    return totals.select(
+        F.concat_ws(",", *kept).alias("grouped_by"),
+        *dims,
+        "inspections",
+        "failed",
+        (F.col("failed") / F.col("inspections")).alias("fail_rate"),
+    )
+
+
+def violation_code_pairs(ls: DataFrame) -> DataFrame:
+    """How often two violation codes are cited at one inspection, against what chance would give.
+
+    An inspection's codes are a set from a short fixed list, so its pairs are few however many
+    rows it has.
+    """
+    cited = (
+        ls.filter(F.col("violation_code").isNotNull())
+        .groupBy("inspection_id")
+        .agg(F.collect_set("violation_code").alias("codes"))
+    )
+    total = cited.count()
+    single = cited.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("n"))
+    pairs = (
+        cited.select("codes", F.explode("codes").alias("code_a"))
+        .select("code_a", F.explode(F.filter("codes", lambda c: c > F.col("code_a"))).alias("code_b"))
+        .groupBy("code_a", "code_b")
+        .agg(F.count("*").alias("inspections"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("code").alias(f"code_{side}"), F.col("n").alias(f"n_{side}")), f"code_{side}")
+    both = F.col("inspections")
+    return pairs.select(
+        "code_a",
+        "code_b",
+        both,
+        (both / total).alias("support"),
+        (both / F.col("n_a")).alias("confidence_a_to_b"),
+        (both / F.col("n_b")).alias("confidence_b_to_a"),
+        (both / total / ((F.col("n_a") / total) * (F.col("n_b") / total))).alias("lift"),
+    )
