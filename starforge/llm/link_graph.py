@@ -58,11 +58,12 @@ def propagated(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolera
     back = links.select(F.lit("distrust").alias("side"), F.col("to").alias("host"), F.col("host").alias("to"), "links")
     edges = forward.unionByName(back)
     given = edges.groupBy("side", "host").agg(F.sum("links").alias("all_links"))
-    edges = stored(
-        edges.join(given, ["side", "host"]).select("side", "host", "to", (F.col("links") / F.col("all_links")).alias("part")),
-        "host-links",
-    )
-    sides = [seeds.select(F.lit(s).alias("side"), "host", F.col(s).cast("double").alias("score")) for s in ("trust", "distrust")]
+    part = (F.col("links") / F.col("all_links")).alias("part")
+    edges = stored(edges.join(given, ["side", "host"]).select("side", "host", "to", part), "host-links")
+    sides = [
+        seeds.select(F.lit(side).alias("side"), "host", F.col(side).cast("double").alias("score"))
+        for side in ("trust", "distrust")
+    ]
     news = stored(sides[0].unionByName(sides[1]).filter("score > 0"), "host-trust")
     rounds = [news]
     while True:

@@ -228,7 +228,8 @@ def sample_regions(docs: DataFrame, text_col: str = "text") -> list[str]:
         for batch in chunks(batches, "text"):
             found = {m[0] for text in batch["text"].to_pylist() for m in _REGION.finditer(text or "") if len(m[0]) <= 200}
             kinds = [",".join(sorted({span[0] for span in pattern_spans(region)})) for region in found]
-            yield pa.RecordBatch.from_pydict({"region": pa.array(list(found), pa.string()), "kinds": pa.array(kinds, pa.string())})
+            columns = [pa.array(list(found), pa.string()), pa.array(kinds, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["region", "kinds"])
 
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "region string, kinds string")
     order = Window.partitionBy("kinds").orderBy(F.xxhash64("region"), "region")

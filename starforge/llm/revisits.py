@@ -47,7 +47,8 @@ def latest_response(records: DataFrame) -> DataFrame:
     """
     micros = F.unix_micros("at")
     full = F.when(~F.col("is_revisit"), F.struct("at", "id"))
-    rows = records.select("id", "page", "at", "is_revisit", F.date_trunc("hour", "at").alias("hour"), micros.alias("micros"), full.alias("full"))
+    hour = F.date_trunc("hour", "at").alias("hour")
+    rows = records.select("id", "page", "is_revisit", hour, micros.alias("micros"), full.alias("full"))
     earlier = Window.partitionBy("page", "hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.select("id", "page", "hour", "is_revisit", F.max("full").over(earlier).alias("same_hour"), "full")
     before = Window.partitionBy("page").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
