@@ -12,13 +12,22 @@ def spans(text):
     return list(zip(first.tolist(), last.tolist()))
 
 
+def long_runs(lines):
+    """From each line with a character on, the shortest run of lines with over 50 words."""
+    for a in (n for n, line in enumerate(lines) if line):
+        for b in range(a, len(lines)):
+            if len(" ".join(lines[a : b + 1]).split()) > 50:
+                yield a, b
+                break
+
+
 def expected(docs):
-    """The same rule written as loops: a chunk stays where it is first met."""
+    """The same rule written as loops: a passage stays where it is first met."""
     seen, out = set(), {}
     for i, text in sorted(docs.items()):
         lines = (text or "").split("\n")
         gone = set()
-        for a, b in spans(text):
+        for a, b in sorted({*(spans(text) if text else []), *long_runs(lines)}):
             chunk = "\n".join(lines[a : b + 1])
             if chunk in seen:
                 gone |= set(range(a, b + 1))
@@ -58,3 +67,19 @@ def test_repeats_go_and_first_copies_stay(spark):
     assert all(r.text == want[r.doc_id] for r in got)
     assert sum(len(t or "") for t in want.values()) < 0.6 * sum(len(t or "") for t in docs.values())
     assert without_repeated_chunks(df.limit(0)).count() == 0
+
+
+def test_passages_of_few_lines_are_found_between_any_neighbours(spark):
+    rnd = random.Random(3)
+
+    def line(words):
+        return " ".join(f"w{rnd.randrange(10**6)}" for _ in range(words))
+
+    passages = [[line(60)], [line(26), line(27)], [line(20), line(20), line(20)]]
+    docs = {i: "\n".join([line(9), line(9), *passages[i % 3], line(9)]) for i in range(30)}
+    docs[30] = passages[0][0]
+    out = without_repeated_chunks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in out.collect()}
+    for i, text in docs.items():
+        own = [x for x in text.split("\n") if not any(x in p for p in passages)]
+        assert got[i] == (text if i < 3 else "\n".join(own))
