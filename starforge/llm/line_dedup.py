@@ -44,9 +44,13 @@ def _content_chunks(lines: Words) -> tuple[np.ndarray, np.ndarray]:
     return first[several], last[several]
 
 
-def _long_runs(lines: Words, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _long_runs(lines: Words) -> tuple[np.ndarray, np.ndarray]:
     """From each line on, the shortest run of lines with more than ``PASSAGE_WORDS`` words."""
-    before = np.searchsorted(words.start, np.append(lines.start, len(lines.data)))
+    inside = ~WHITE_SPACE[lines.data]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    opens[lines.start] = inside[lines.start]
+    before = np.concatenate(([0], np.cumsum(opens)))[np.append(lines.start, len(opens))]
     last = np.searchsorted(before, before[:-1] + PASSAGE_WORDS, "right") - 1
     first = np.flatnonzero(last < len(lines.start))
     first = first[lines.text[last[first]] == lines.text[first]]
@@ -83,7 +87,7 @@ def _candidates(texts: pa.Array) -> list[tuple[Words, np.ndarray, np.ndarray]]:
     first, last = _content_chunks(lines)
     chunk_end = np.full(len(lines.start), -1)
     chunk_end[first] = last
-    run_first, run_last = _long_runs(lines, split_words(texts, WHITE_SPACE))
+    run_first, run_last = _long_runs(lines)
     other = chunk_end[run_first] != run_last
     return [_spans(lines, first, last), _spans(lines, run_first[other], run_last[other])]
 
