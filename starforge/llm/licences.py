@@ -34,17 +34,17 @@ def _words(text: Column) -> Column:
 
 
 def _places(words: Column, phrase: str) -> Column:
-    """Word index of each place where the phrase's words stand in a row."""
+    """Number of places where the phrase's words stand in a row, and the word index of the first
+    and the last one."""
     pieces = F.split(words, f" {phrase}(?= )", -1)
-    size = len(phrase.split())
+    count = F.size(pieces) - 1
 
-    def count(piece: Column) -> Column:
+    def size(piece: Column) -> Column:
         return F.size(F.filter(F.split(piece, " "), lambda w: w != ""))
 
-    before = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), count)
-    return F.transform(
-        before, lambda _, i: F.aggregate(F.slice(before, 1, i + 1), F.lit(0), lambda a, x: a + x) + i * size
-    )
+    between = F.aggregate(F.slice(pieces, 1, count), F.lit(0), lambda total, piece: total + size(piece))
+    last = between + (count - 1) * len(phrase.split())
+    return F.struct(count.alias("n"), size(pieces[0]).alias("first"), last.alias("last"))
 
 
 def _notice_words(notices: list[tuple[str, str]], containment: float) -> list[dict]:
@@ -120,12 +120,11 @@ def licence_labels(
         F.split("text", "\n", -1), lambda line: F.array_intersect(F.split(_words(line), " "), vocabulary)
     )
     text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<int>")
     scanned = docs.select(F.col(id_col).alias("id"), text.alias("text"), _words(text).alias("words")).select(
         "id",
         F.regexp_count("text", F.lit(_SEPARATORS.replace("[", "[^", 1))).cast("long").alias("n_words"),
         *[
-            F.when(F.col("words").contains(f" {p} "), _places(F.col("words"), p)).otherwise(none).alias(f"places_{i}")
+            F.when(F.col("words").contains(f" {p} "), _places(F.col("words"), p)).alias(f"places_{i}")
             for i, p in enumerate(phrases)
         ],
         F.filter(blocks, lambda b: F.size(b) >= least).alias("blocks"),
@@ -134,16 +133,16 @@ def licence_labels(
     matches = _matches(scanned.select("id", F.explode("blocks").alias("block")), wanted)
     found = matches.groupBy("id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
 
-    places = F.concat(*[F.col(f"places_{i}") for i in range(len(phrases))])
-    named = [F.when(F.size(f"places_{i}") > 0, F.lit(PHRASES[p])) for i, p in enumerate(phrases)]
+    places = F.array_compact(F.array(*[F.col(f"places_{i}") for i in range(len(phrases))]))
+    named = [F.when(F.col(f"places_{i}").isNotNull(), F.lit(PHRASES[p])) for i, p in enumerate(phrases)]
     base = F.array_compact(F.array(*named))
     both = F.array_union(base, F.coalesce("more", F.array().cast("array<string>")))
     return scanned.join(found, "id", "left").select(
         F.col("id").alias(id_col),
         "n_words",
-        F.size(places).cast("long").alias("n_base"),
-        F.array_min(places).cast("long").alias("first_word"),
-        F.array_max(places).cast("long").alias("last_word"),
+        F.aggregate(places, F.lit(0).cast("long"), lambda total, p: total + p["n"]).alias("n_base"),
+        F.array_min(places["first"]).cast("long").alias("first_word"),
+        F.array_max(places["last"]).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(both), ",").alias("labels"),
         F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
