@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,17 @@ NOTICES = [
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
 ]
 
+#: Words that tell a notice from those of other licences. A text must have them, whatever else it has.
+NAMES = {"mit", "apache", "gnu", "mozilla"} | {label for label, _ in NOTICES if label.startswith("cc-")}
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: The spaces within names such as ``cc by nc``, which count as one word: ``cc-by-nc``.
+_WITHIN_NAME = r"(?<= cc) (?=by )|(?<= by| nc) (?=(?:nc|nd|sa) )"
 
 
 def _words(text: Column) -> Column:
@@ -33,6 +42,11 @@ def _words(text: Column) -> Column:
     return F.lower(F.concat(F.lit(" "), F.regexp_replace(text, _SEPARATORS, " "), F.lit(" ")))
 
 
+def _joined(words: Column) -> Column:
+    """The words as an array in which a name of several words is one."""
+    return F.split(F.trim(F.regexp_replace(words, _WITHIN_NAME, "-")), " ")
+
+
 def _places(words: Column, phrase: str) -> Column:
     """Number of places where the phrase's words stand in a row, and the word index of the first
     and the last one."""
@@ -48,18 +62,20 @@ def _places(words: Column, phrase: str) -> Column:
 
 
 def _notice_words(notices: list[tuple[str, str]], containment: float) -> list[dict]:
-    """Each notice's distinct words, and how many of them a text block must have."""
+    """Each notice's distinct words, how many of them a text block must have, and which ones."""
     out = []
     for label, text in notices:
         spaced = "".join(c if c.isalnum() else " " for c in text).lower()
-        words = sorted(set(spaced.split()))
-        out.append({"label": label, "words": words, "needed": ceil(containment * len(words) - 1e-9)})
+        words = sorted(set(re.sub(_WITHIN_NAME, "-", f" {' '.join(spaced.split())} ").split()))
+        needed = ceil(containment * len(words) - 1e-9)
+        out.append({"label": label, "words": words, "needed": needed, "names": [w for w in words if w in NAMES]})
     return out
 
 
 def _matches(blocks: DataFrame, notices: list[dict]) -> DataFrame:
     """Exact set-similarity join of text blocks (``id``, ``block``: its words that any notice has)
-    with the notices: ``id``, ``label`` and ``share`` of the notice's words in the block.
+    with the notices: ``id``, ``label`` and ``share`` of the notice's words in the block. A notice's
+    names must be among the shared words.
 
     Words are ordered from rare to frequent over all blocks. A block that has enough of a notice's
     words shares one among the first of each, so only those meet. Pairs that cannot reach the
@@ -74,8 +90,9 @@ def _matches(blocks: DataFrame, notices: list[dict]) -> DataFrame:
     for number, notice in enumerate(notices):
         ranks = sorted(order.index(w) + 1 for w in notice["words"])
         for place, rank in enumerate(ranks[: len(ranks) - notice["needed"] + 1]):
-            rows.append((number, notice["label"], ranks, notice["needed"], rank, place))
-    kinds = "notice int, label string, wanted array<int>, needed int, rank int, n_place int"
+            names = [order.index(w) + 1 for w in notice["names"]]
+            rows.append((number, notice["label"], ranks, notice["needed"], names, rank, place))
+    kinds = "notice int, label string, wanted array<int>, needed int, names array<int>, rank int, n_place int"
     prefixes = spark.createDataFrame(rows, kinds)
     least = min(n["needed"] for n in notices)
 
@@ -90,7 +107,7 @@ def _matches(blocks: DataFrame, notices: list[dict]) -> DataFrame:
     return (
         first.join(F.broadcast(prefixes), "rank")
         .filter((size >= F.col("needed")) & (can_follow >= F.col("needed")))
-        .filter(shared >= F.col("needed"))
+        .filter((shared >= F.col("needed")) & (F.size(F.array_except("names", "ranks")) == 0))
         .select("id", "label", (shared / F.size("wanted")).alias("share"))
     )
 
@@ -107,7 +124,8 @@ def licence_labels(
     Returns ``id_col``, ``n_words``, ``n_base`` (places of a phrase of ``PHRASES``), ``first_word``
     and ``last_word`` (the first and last such place, in words from 0), ``base_labels`` (of the
     phrases), ``labels`` (also of ``notices`` of which a line has the share ``containment`` of
-    the distinct words) and ``score``: 1 for a phrase, else the largest share found, else 0.
+    the distinct words, with those that are in ``NAMES``) and ``score``: 1 for a phrase, else the
+    largest share found, else 0.
 
     Words are runs of letters, digits and non-ASCII characters; case does not matter. Labels are
     sorted. NULL counts as an empty text. Rows that share an id share the labels of ``notices``.
@@ -117,7 +135,7 @@ def licence_labels(
     least = min(n["needed"] for n in wanted)
     phrases = list(PHRASES)
     blocks = F.transform(
-        F.split("text", "\n", -1), lambda line: F.array_intersect(F.split(_words(line), " "), vocabulary)
+        F.split("text", "\n", -1), lambda line: F.array_intersect(_joined(_words(line)), vocabulary)
     )
     text = F.coalesce(F.col(text_col), F.lit(""))
     scanned = docs.select(F.col(id_col).alias("id"), text.alias("text"), _words(text).alias("words")).select(

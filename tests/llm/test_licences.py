@@ -10,6 +10,11 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def joined(text):
+    """Words of which those of a Creative Commons name count as one."""
+    return re.sub(r"\bcc by(?: (?:nc|nd|sa)\b)*", lambda m: m[0].replace(" ", "-"), " ".join(words(text))).split()
+
+
 def expected(text):
     own, places, base = words(text), [], set()
     for phrase, label in licences.PHRASES.items():
@@ -20,14 +25,14 @@ def expected(text):
     labels, best = set(base), 0.0
     for line in (text or "").split("\n"):
         for label, notice in licences.NOTICES:
-            wanted = set(words(notice))
-            share = len(wanted & set(words(line))) / len(wanted)
-            if share >= 0.8:
+            wanted, has = set(joined(notice)), set(joined(line))
+            share = len(wanted & has) / len(wanted)
+            if share >= 0.8 and wanted & licences.NAMES <= has:
                 labels.add(label)
                 best = max(best, share)
     edge = (min(places), max(places)) if places else (None, None)
-    joined = ",".join(sorted(base)), ",".join(sorted(labels))
-    return len(own), len(places), *edge, *joined, 1.0 if places else best
+    both = ",".join(sorted(base)), ",".join(sorted(labels))
+    return len(own), len(places), *edge, *both, 1.0 if places else best
 
 
 def test_labels_match_plain_search(spark):
@@ -47,3 +52,22 @@ def test_labels_match_plain_search(spark):
     got = {r.doc_id: tuple(r)[1:] for r in licences.licence_labels(df).collect()}
     assert got == {i: expected(t) for i, t in enumerate(texts)}
     assert licences.licence_labels(df.limit(0)).count() == 0
+
+
+def labels(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.labels for r in licences.licence_labels(df).orderBy("doc_id").collect()]
+
+
+def test_similar_notices_are_told_apart(spark):
+    cases = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0 by the author": "cc-by-nc",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Text licensed under CC BY 4.0, images under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Released under the BSD License": "",
+        "Released under the MIT Licence": "mit",
+        "This work is licensed under the Mozilla Public License, version 3": "",
+    }
+    assert labels(spark, cases) == list(cases.values())
