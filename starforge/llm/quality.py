@@ -136,16 +136,25 @@ def _share(histogram: str, i: int):
     return F.try_divide(F.col(histogram)[i], F.aggregate(histogram, F.lit(0).cast("long"), lambda a, x: a + x))
 
 
-def _references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def _has_common_words(lang: str) -> bool:
+    """Whether ``COMMON_WORDS`` has the language, also of a code with a region such as ``en-US``."""
+    return lang.replace("_", "-").split("-")[0].lower() in COMMON_WORDS
+
+
+def _references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray | None]]:
     """Per language the usual share of each character class and common word, over all documents
     that pass the counting rules. Characters take the median, which odd documents don't move, and
-    words, most of which many documents lack, the mean. Only languages in ``COMMON_WORDS`` have one."""
-    sound = measured.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~_fails_counts())
+    words, most of which many documents lack, the mean. Every language has the characters, and
+    those in ``COMMON_WORDS`` also the words."""
+    sound = measured.filter(F.col("lang").isNotNull() & ~_fails_counts())
     characters = [F.percentile_approx(_share("characters", i), 0.5) for i in range(CLASSES)]
     common = [F.avg(_share("common", i)) for i in range(len(_WORDS) + 1)]
     rows = sound.groupBy("lang").agg(*characters, *common).collect()
     usual = {r[0]: (np.array(r[1 : CLASSES + 1], float), np.array(r[CLASSES + 1 :], float)) for r in rows}
-    return {lang: (characters / characters.sum(), common) for lang, (characters, common) in usual.items()}
+    return {
+        lang: (characters / characters.sum(), common if _has_common_words(lang) else None)
+        for lang, (characters, common) in usual.items()
+    }
 
 
 def distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -166,8 +175,9 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
 
     A document fails at once if it has fewer than ``MIN_WORDS`` words or if over half of them are
     in repeated runs. Otherwise it is kept unless its characters or common words are distributed
-    unlike those of its language. One without a known language is held against the closest. If
-    there is no reference at all, the distances are NULL and the counts decide alone.
+    unlike those of its language. A language without common words is judged by characters alone,
+    and its ``word_distance`` is NULL. A document without a language is held against the closest.
+    If there is no reference at all, the distances are NULL and the counts decide alone.
     """
     measured = stored(measures(docs, id_col, text_col, lang_col), "quality-measures")
     references = _references(measured)
@@ -179,11 +189,18 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
                 table = batch[name].flatten().to_numpy().reshape(batch.num_rows, -1)
                 shares.append(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
             lang = np.array(batch["lang"].to_pylist(), object)
-            best = np.full((2, batch.num_rows), np.nan)
+            unknown = np.array([name not in references for name in lang], bool)
+            best, least = np.full((2, batch.num_rows), np.nan), np.full(batch.num_rows, np.inf)
             for name, reference in references.items():
-                found = np.stack([distance(s, r) for s, r in zip(shares, reference)])
-                closer = ~np.isin(lang, list(references)) & ~(found.sum(axis=0) >= best.sum(axis=0))
-                best = np.where((lang == name) | closer, found, best)
+                rows = np.flatnonzero((lang == name) | unknown)
+                found = np.full((2, len(rows)), np.nan)
+                for i, usual in enumerate(reference):
+                    if usual is not None:
+                        found[i] = distance(shares[i][rows], usual)
+                # Where common words are not known, they count as just close enough.
+                total = found[0] + np.where(np.isnan(found[1]), MAX_WORD_DISTANCE, found[1])
+                closer = total < least[rows]
+                best[:, rows[closer]], least[rows[closer]] = found[:, closer], total[closer]
             columns = {c: batch[c] for c in batch.schema.names if c not in ("lang", "characters", "common")}
             columns["character_distance"] = pa.array(best[0], from_pandas=True)
             columns["word_distance"] = pa.array(best[1], from_pandas=True)

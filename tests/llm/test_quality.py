@@ -54,3 +54,20 @@ def test_distance():
     same, apart = np.array([[0.5, 0.5, 0]]), np.array([0, 0, 1.0])
     assert quality.distance(same, same[0])[0] == pytest.approx(0)
     assert quality.distance(same, apart)[0] == pytest.approx(1)
+
+
+def test_languages_without_common_words(spark):
+    rnd = random.Random(6)
+
+    def prose(n, letters):
+        """Made-up words, every tenth of them before a comma."""
+        return " ".join("".join(rnd.choices(letters, k=5)) + "," * (i % 10 == 0) for i in range(n))
+
+    russian, greek = "абвгдежзиклмнопрст", "αβγδεζηθικλμνξοπρστ"
+    rows = [(i, prose(90, russian), "ru") for i in range(20)] + [(i, prose(90, greek), "el") for i in range(20, 40)]
+    rows += [(i, " ".join(rnd.choices(quality.COMMON_WORDS["en"], k=90)), "en") for i in range(40, 50)]
+    rows += [(50, prose(90, russian), None), (60, prose(90, russian).replace(" ", " | "), "ru"), (61, prose(90, "XQZVKJ"), "ru")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality.judged(df).collect()}
+    assert {i for i, r in got.items() if r.kept} == set(range(51))
+    assert got[0].word_distance is None and got[40].word_distance is not None
