@@ -45,21 +45,34 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return found.groupBy("host", "to").agg(F.count("*").alias("links"))
 
 
-def propagated(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagated(
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    split_distrust: bool = True,
+) -> DataFrame:
     """Personalised PageRank of hosts: ``host``, ``trust``, ``distrust``.
 
     ``seeds`` holds the starting ``trust`` and ``distrust`` of each ``host``. Trust passes from a
     host to those it links to, distrust backwards to those that link to it; a host splits
-    ``damping`` of what it gets by number of links. Both are scaled so that a host's own seed
-    counts in full. Each round passes on only what the last one brought, until no host gets more
-    than ``tolerance``.
+    ``damping`` of what it gets by number of links. Without ``split_distrust``, distrust is not
+    shared out: each linking host gets it by the part of its own links that lead there, however
+    many others link there too. Both are scaled so that a host's own seed counts in full. Each
+    round passes on only what the last one brought, until no host gets more than ``tolerance``.
     """
-    forward = links.select(F.lit("trust").alias("side"), "host", "to", "links")
-    back = links.select(F.lit("distrust").alias("side"), F.col("to").alias("host"), F.col("host").alias("to"), "links")
+    forward = links.select(F.lit("trust").alias("side"), "host", "to", "links", F.col("host").alias("by"))
+    back = links.select(
+        F.lit("distrust").alias("side"),
+        F.col("to").alias("host"),
+        F.col("host").alias("to"),
+        "links",
+        F.col("to" if split_distrust else "host").alias("by"),
+    )
     edges = forward.unionByName(back)
-    given = edges.groupBy("side", "host").agg(F.sum("links").alias("all_links"))
+    given = edges.groupBy("side", "by").agg(F.sum("links").alias("all_links"))
     part = (F.col("links") / F.col("all_links")).alias("part")
-    edges = stored(edges.join(given, ["side", "host"]).select("side", "host", "to", part), "host-links")
+    edges = stored(edges.join(given, ["side", "by"]).select("side", "host", "to", part), "host-links")
     sides = [
         seeds.select(F.lit(side).alias("side"), "host", F.col(side).cast("double").alias("score"))
         for side in ("trust", "distrust")
@@ -94,7 +107,8 @@ def judged_pages(
     ``rules`` maps URL beginnings to ``allow`` or ``block``; the longest that fits decides. A host
     starts with trust and distrust equal to the shares of its pages that rules allow and block.
     Other pages are blocked if the distrust that reaches their host is above ``threshold`` and
-    above its trust. Pages without a host have neither and are allowed.
+    above its trust. Distrust is not split among the hosts that link to a blocked one. Pages
+    without a host have neither and are allowed.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
@@ -106,7 +120,7 @@ def judged_pages(
         return F.avg(F.when(F.col("decided") == verdict, 1.0).otherwise(0.0))
 
     seeds = ruled.filter("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    scores = propagated(host_links(pages, url_col, html_col), seeds)
+    scores = propagated(host_links(pages, url_col, html_col), seeds, split_distrust=False)
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     spread = F.when((distrust > threshold) & (distrust > trust), "block").otherwise("allow")
     return ruled.join(scores, "host", "left").select(

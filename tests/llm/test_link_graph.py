@@ -61,3 +61,13 @@ def test_scores_match_power_iteration(spark):
             }
         for host, value in score.items():
             assert got.get(host, (0, 0))[side] == pytest.approx(value, abs=1e-5)
+
+
+def test_many_hosts_link_to_a_blocked_one(spark):
+    rows = [(0, "http://bad.com/", "")]
+    rows += [(i, f"http://spam{i}.org/", page("http://bad.com/")) for i in range(1, 41)]
+    rows += [(50, "http://hub.org/", page(*[f"http://spam{i}.org/" for i in range(1, 41)]))]
+    rows += [(51, "http://fair.org/", page("http://bad.com/", "http://good.com/"))]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in link_graph.judged_pages(df, RULES).collect()}
+    assert got == {**dict.fromkeys([*range(41), 50], "block"), 51: "allow"}
