@@ -59,7 +59,9 @@ def propagated(
     ``damping`` of what it gets by number of links. Without ``split_distrust``, distrust is not
     shared out: each linking host gets it by the part of its own links that lead there, however
     many others link there too. Both are scaled so that a host's own seed counts in full. Each
-    round passes on only what the last one brought, until no host gets more than ``tolerance``.
+    round passes on only what the last one brought, until all hosts together get no more than
+    ``tolerance``: many small scores can meet again at one host. With the usual damping, what is
+    left out then adds less than six times ``tolerance`` to any host.
     """
     forward = links.select(F.lit("trust").alias("side"), "host", "to", "links", F.col("host").alias("by"))
     back = links.select(
@@ -82,7 +84,7 @@ def propagated(
     while True:
         passed = news.join(edges, ["side", "host"]).groupBy("side", F.col("to").alias("host"))
         news = stored(passed.agg((damping * F.sum(F.col("score") * F.col("part"))).alias("score")), "host-trust")
-        if (news.agg(F.max("score")).first()[0] or 0) <= tolerance:
+        if (news.agg(F.sum("score")).first()[0] or 0) <= tolerance:
             break
         rounds.append(news)
     every = reduce(DataFrame.unionByName, rounds)

@@ -71,3 +71,11 @@ def test_many_hosts_link_to_a_blocked_one(spark):
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in link_graph.judged_pages(df, RULES).collect()}
     assert got == {**dict.fromkeys([*range(41), 50], "block"), 51: "allow"}
+
+
+def test_many_small_scores_meet_at_one_host(spark):
+    links = [(a, b, 1) for i in range(1000) for a, b in (("start", f"h{i}"), (f"h{i}", "end"))]
+    df = spark.createDataFrame(links, "host string, to string, links long")
+    start = spark.createDataFrame([("start", 1.0, 0.0), ("end", 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {r.host: (r.trust, r.distrust) for r in link_graph.propagated(df, start).collect()}
+    assert got["end"][0] == got["start"][1] == pytest.approx(0.85**2)
