@@ -34,7 +34,7 @@ NAMES = {"mit", "apache", "gnu", "mozilla"} | {label for label, _ in NOTICES if
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: The spaces within names such as ``cc by nc``, which count as one word: ``cc-by-nc``.
-_WITHIN_NAME = r"(?<= cc) (?=by )|(?<= by| nc) (?=(?:nc|nd|sa) )"
+_WITHIN_NAME = r"(?<= cc) (?=by )|(?<= by| nc| nd| sa) (?=(?:nc|nd|sa) )"
 
 
 def _words(text: Column) -> Column:
@@ -62,20 +62,40 @@ def _places(words: Column, phrase: str) -> Column:
 
 
 def _notice_words(notices: list[tuple[str, str]], containment: float) -> list[dict]:
-    """Each notice's distinct words, how many of them a text block must have, and which ones."""
+    """Each notice's distinct words, how many of them a text must have and which ones (``names``),
+    within how many words in a row (``reach``), and ``signs``: words of which any match has one."""
     out = []
     for label, text in notices:
         spaced = "".join(c if c.isalnum() else " " for c in text).lower()
-        words = sorted(set(re.sub(_WITHIN_NAME, "-", f" {' '.join(spaced.split())} ").split()))
+        own = re.sub(_WITHIN_NAME, "-", f" {' '.join(spaced.split())} ").split()
+        words = sorted(set(own), key=lambda w: (-len(w), w))
         needed = ceil(containment * len(words) - 1e-9)
-        out.append({"label": label, "words": words, "needed": needed, "names": [w for w in words if w in NAMES]})
+        names = [w for w in words if w in NAMES]
+        signs = names[:1] or words[: len(words) - needed + 1]
+        out.append(
+            {"label": label, "words": words, "needed": needed, "names": names, "reach": 2 * len(own), "signs": signs}
+        )
     return out
 
 
+def _blocks(words: Column, notices: list[dict]) -> Column:
+    """Overlapping blocks of an array of words, such that each run of words that may hold a notice
+    lies whole in one. Blocks that cannot hold any are left out."""
+    reach, least = max(n["reach"] for n in notices), min(n["needed"] for n in notices)
+    vocabulary, signs = (
+        F.array(*[F.lit(w) for w in sorted({w for n in notices for w in n[kind]})]) for kind in ("words", "signs")
+    )
+    starts = F.sequence(F.lit(0), (F.size(words) / reach).cast("int"))
+    return F.filter(
+        F.transform(starts, lambda i: F.slice(words, i * reach + 1, 2 * reach)),
+        lambda b: F.arrays_overlap(b, signs) & (F.size(F.array_intersect(b, vocabulary)) >= least),
+    )
+
+
 def _matches(blocks: DataFrame, notices: list[dict]) -> DataFrame:
-    """Exact set-similarity join of text blocks (``id``, ``block``: its words that any notice has)
-    with the notices: ``id``, ``label`` and ``share`` of the notice's words in the block. A notice's
-    names must be among the shared words.
+    """Exact set-similarity join of text blocks (``id``, ``words``, and ``block``: those that any
+    notice has) with the notices: ``id``, ``label`` and the largest ``share`` of the notice's words
+    in a run of its reach that has its names.
 
     Words are ordered from rare to frequent over all blocks. A block that has enough of a notice's
     words shares one among the first of each, so only those meet. Pairs that cannot reach the
@@ -87,28 +107,37 @@ def _matches(blocks: DataFrame, notices: list[dict]) -> DataFrame:
     often = {r["word"]: r["count"] for r in counts.collect()}  # no more words than the notices have
     order = sorted({w for n in notices for w in n["words"]}, key=lambda w: (often.get(w, 0), w))
     rows = []
-    for number, notice in enumerate(notices):
+    for notice in notices:
         ranks = sorted(order.index(w) + 1 for w in notice["words"])
         for place, rank in enumerate(ranks[: len(ranks) - notice["needed"] + 1]):
-            names = [order.index(w) + 1 for w in notice["names"]]
-            rows.append((number, notice["label"], ranks, notice["needed"], names, rank, place))
-    kinds = "notice int, label string, wanted array<int>, needed int, names array<int>, rank int, n_place int"
+            rows.append((*[notice[k] for k in ("label", "words", "names", "reach", "needed")], ranks, rank, place))
+    kinds = (
+        "label string, notice array<string>, names array<string>, reach int, needed int, wanted array<int>, "
+        "rank int, n_place int"
+    )
     prefixes = spark.createDataFrame(rows, kinds)
     least = min(n["needed"] for n in notices)
 
     known = F.array(*[F.lit(w) for w in order])
     ranked = blocks.select(
-        "id", F.array_sort(F.transform("block", lambda w: F.array_position(known, w).cast("int"))).alias("ranks")
+        "id",
+        "words",
+        F.array_sort(F.transform("block", lambda w: F.array_position(known, w).cast("int"))).alias("ranks"),
     )
     size = F.size("ranks")
-    first = ranked.select("id", "ranks", F.posexplode(F.slice("ranks", 1, size - least + 1)).alias("b_place", "rank"))
+    prefix = F.posexplode(F.slice("ranks", 1, size - least + 1)).alias("b_place", "rank")
+    first = ranked.select("id", "words", "ranks", prefix)
     can_follow = F.least(F.size("wanted") - F.col("n_place"), size - F.col("b_place"))
-    shared = F.size(F.array_intersect("ranks", "wanted"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.slice("words", i, F.col("reach")))
+    named = F.filter(runs, lambda run: F.size(F.array_except("names", run)) == 0)
+    shared = F.array_max(F.transform(named, lambda run: F.size(F.array_intersect(run, "notice"))))
     return (
         first.join(F.broadcast(prefixes), "rank")
         .filter((size >= F.col("needed")) & (can_follow >= F.col("needed")))
-        .filter((shared >= F.col("needed")) & (F.size(F.array_except("names", "ranks")) == 0))
-        .select("id", "label", (shared / F.size("wanted")).alias("share"))
+        .filter(F.size(F.array_intersect("ranks", "wanted")) >= F.col("needed"))
+        .select("id", "label", "needed", F.size("notice").alias("all"), shared.alias("shared"))
+        .filter(F.col("shared") >= F.col("needed"))
+        .select("id", "label", (F.col("shared") / F.col("all")).alias("share"))
     )
 
 
@@ -123,20 +152,19 @@ def licence_labels(
 
     Returns ``id_col``, ``n_words``, ``n_base`` (places of a phrase of ``PHRASES``), ``first_word``
     and ``last_word`` (the first and last such place, in words from 0), ``base_labels`` (of the
-    phrases), ``labels`` (also of ``notices`` of which a line has the share ``containment`` of
-    the distinct words, with those that are in ``NAMES``) and ``score``: 1 for a phrase, else the
-    largest share found, else 0.
+    phrases), ``labels`` (also of ``notices`` of which some words in a row, up to twice as many as
+    the notice has, hold the share ``containment`` of the distinct words, with those that are in
+    ``NAMES``) and ``score``: 1 for a phrase, else the largest share found, else 0.
 
     Words are runs of letters, digits and non-ASCII characters; case does not matter. Labels are
     sorted. NULL counts as an empty text. Rows that share an id share the labels of ``notices``.
     """
     wanted = _notice_words(notices, containment)
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for n in wanted for w in n["words"]})])
-    least = min(n["needed"] for n in wanted)
+    signs = "|".join(sorted({w.replace("-", " ") for n in wanted for w in n["signs"]}))
     phrases = list(PHRASES)
-    blocks = F.transform(
-        F.split("text", "\n", -1), lambda line: F.array_intersect(_joined(_words(line)), vocabulary)
-    )
+    # The one-element array makes Spark split a text once, not once per block.
+    blocks = F.transform(F.array(_joined(F.col("words"))), lambda words: _blocks(words, wanted))[0]
     text = F.coalesce(F.col(text_col), F.lit(""))
     scanned = docs.select(F.col(id_col).alias("id"), text.alias("text"), _words(text).alias("words")).select(
         "id",
@@ -145,10 +173,11 @@ def licence_labels(
             F.when(F.col("words").contains(f" {p} "), _places(F.col("words"), p)).alias(f"places_{i}")
             for i, p in enumerate(phrases)
         ],
-        F.filter(blocks, lambda b: F.size(b) >= least).alias("blocks"),
+        F.when(F.col("words").rlike(f" (?:{signs}) "), blocks).alias("blocks"),
     )
     scanned = stored(scanned, "licence-blocks")
-    matches = _matches(scanned.select("id", F.explode("blocks").alias("block")), wanted)
+    found = scanned.select("id", F.explode("blocks").alias("words"))
+    matches = _matches(found.withColumn("block", F.array_intersect("words", vocabulary)), wanted)
     found = matches.groupBy("id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
 
     places = F.array_compact(F.array(*[F.col(f"places_{i}") for i in range(len(phrases))]))

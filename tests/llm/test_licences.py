@@ -12,7 +12,7 @@ def words(text):
 
 def joined(text):
     """Words of which those of a Creative Commons name count as one."""
-    return re.sub(r"\bcc by(?: (?:nc|nd|sa)\b)*", lambda m: m[0].replace(" ", "-"), " ".join(words(text))).split()
+    return re.sub(r"(?:\bcc )?\bby\b(?: (?:nc|nd|sa)\b)*", lambda m: m[0].replace(" ", "-"), " ".join(words(text))).split()
 
 
 def expected(text):
@@ -23,9 +23,10 @@ def expected(text):
         places += found
         base |= {label} if found else set()
     labels, best = set(base), 0.0
-    for line in (text or "").split("\n"):
-        for label, notice in licences.NOTICES:
-            wanted, has = set(joined(notice)), set(joined(line))
+    run = joined(text)
+    for label, notice in licences.NOTICES:
+        wanted, reach = set(joined(notice)), 2 * len(joined(notice))
+        for has in (set(run[i : i + reach]) for i in range(len(run))):
             share = len(wanted & has) / len(wanted)
             if share >= 0.8 and wanted & licences.NAMES <= has:
                 labels.add(label)
@@ -71,3 +72,16 @@ def test_similar_notices_are_told_apart(spark):
         "This work is licensed under the Mozilla Public License, version 3": "",
     }
     assert labels(spark, cases) == list(cases.values())
+
+
+def test_notices_over_line_breaks_and_scattered_words(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted"
+    filler = " word" * 40
+    cases = {
+        bsd: "bsd",
+        f"{filler} {bsd} {filler}": "bsd",
+        "Licensed under\nCC BY-\nNC 4.0": "cc-by-nc",
+        filler.join(["Released", "under", "the", "MIT", "rules and a license"]): "",
+        **{f"{' word' * n} {bsd}": "bsd" for n in range(25, 75, 7)},
+    }
+    assert labels(spark, cases) == list(cases.values())
