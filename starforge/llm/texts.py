@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,9 +55,12 @@ def unmix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))) - _STEP
 
 
-@lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray]:
-    """A random code for each byte value, and the powers of the rolling hash's base."""
+    """A random code for each byte value, and the powers of the rolling hash's base.
+
+    Made anew for each batch: a cached function would reach the workers by name only, and they
+    need not have this package.
+    """
     powers = np.full(CHUNK_BYTES + 1, _BASE, np.uint64)
     powers[0] = 1
     return mix(np.arange(1, 257)), np.cumprod(powers, dtype=np.uint64)
@@ -84,7 +86,7 @@ class Words:
             first = self.start[i]
             j = int(np.searchsorted(self.end, first + CHUNK_BYTES, "right"))
             if j == i:
-                out[i] = _long_hash(self.data[first : self.end[i]])
+                out[i] = _long_hash(self.data[first : self.end[i]], codes, powers)
                 i += 1
                 continue
             terms = codes[self.data[first : self.end[j - 1]]] * powers[: self.end[j - 1] - first]
@@ -110,9 +112,8 @@ class Words:
         return first, mix(total)
 
 
-def _long_hash(word: np.ndarray) -> np.uint64:
+def _long_hash(word: np.ndarray, codes: np.ndarray, powers: np.ndarray) -> np.uint64:
     """Hash of one word longer than a chunk, from the hashes of its pieces."""
-    codes, powers = _tables()
     total = np.uint64(len(word))
     with np.errstate(over="ignore"):
         for i in range(0, len(word), CHUNK_BYTES):
