@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.numbering import numbered
+
 # Most copies of one row that a task expands in one go.
 REPEAT_CHUNK = 100_000
 
@@ -17,13 +19,10 @@ def distinct_dimension(df: DataFrame, cols: Sequence[Column | str]) -> DataFrame
 
 
 def sequential_key(df: DataFrame, order_col: str, key_name: str) -> DataFrame:
-    """Number the distinct values of ``order_col`` 1..n in ascending binary (UTF-8 byte) order.
-
-    The numbering needs one global order, so it runs in one task; it is meant for small
-    controlled vocabularies (inspection types), after ``distinct`` has shrunk the input.
-    """
-    w = Window.orderBy(F.col(order_col).asc_nulls_first())
-    return df.select(F.row_number().over(w).cast("int").alias(key_name), "*")
+    """Number the distinct values of ``order_col`` 1..n in ascending binary (UTF-8 byte) order,
+    NULL first."""
+    keyed = numbered(df, [F.col(order_col).asc_nulls_first()], key_name, first=1)
+    return keyed.select(F.col(key_name).cast("int").alias(key_name), *df.columns)
 
 
 def lookup_join(
