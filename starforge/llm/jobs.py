@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import licences, line_dedup, link_graph, mixing, ngram_lm, pii, quality, simhash, winnowing
+from starforge.llm import licences, line_dedup, link_graph, mixing, ngram_lm, packing, pii, quality, simhash, winnowing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,3 +115,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document goes in training sequences of 1024 tokens.
+
+    The vocabulary lies in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packed_documents(_table(spark, folder, "documents"), vocabulary, capacity=1024, end_id=2)
