@@ -9,6 +9,7 @@ DataFrame for the caller to collect or write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.operators.quality import all_pass
 from starforge.plans import (
@@ -21,9 +22,10 @@ from starforge.plans import (
     visits,
     wide_star,
 )
-from starforge.session import new_run_dir
+from starforge.session import new_run_dir, stored
 from starforge.sources.raw import read_long, read_table, read_wide
 from starforge.sources.tables import TableStore
+from starforge.streaming import file_ingest
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -325,12 +327,14 @@ def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Infer each feed's column types and store the schema beside the ingest checkpoints
-    (``<run>/checkpoints/schema``), where later ingests can read it back."""
+    """Infer each feed's column types and store them beside the feed's ingest checkpoint
+    (``<run>/checkpoints/<feed>``), where an ingest with that checkpoint finds and keeps them."""
     run = new_run_dir(spark, "csv_schema_inference")
-    schema = landing.csv_schema_inference(_landing(spark, folder))
-    schema.write.mode("overwrite").parquet(f"{run}/checkpoints/schema")
-    return spark.read.parquet(f"{run}/checkpoints/schema")
+    schema = stored(landing.csv_schema_inference(_landing(spark, folder)), "csv_schema_inference")
+    paths = [file_ingest.schema_path(f"{run}/checkpoints/{feed}") for feed in landing.FEEDS]
+    for feed, path in zip(landing.FEEDS, paths):
+        schema.filter(F.col("feed") == feed).coalesce(1).write.parquet(path)
+    return spark.read.schema(schema.schema).parquet(*paths)
 
 
 # --- incremental maintenance, entity resolution and models ---------------------------------

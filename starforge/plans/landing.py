@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.sources.csv_files import (
+    PINNED_STRING_NAMES,
     expected_array,
     header_check,
     header_fields,
@@ -17,9 +18,6 @@ from starforge.streaming.file_ingest import LONG_FEED, WIDE_FEED, FeedSpec
 
 FEEDS: dict[str, FeedSpec] = {"long": LONG_FEED, "wide": WIDE_FEED}
 
-# Header names containing one of these keep type string, so leading zeros survive.
-PINNED_STRING_NAMES = ("Zip", "License")
-
 
 def _expected_for_feed(feed_col: str = "feed"):
     expr = None

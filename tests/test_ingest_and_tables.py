@@ -11,7 +11,14 @@ from starforge.operators.dimensional import repeat_rows, split_counts
 from starforge.plans.long_star import long_dim_inspection_type
 from starforge.sources.raw import LONG_HEADER
 from starforge.sources.tables import TableStore
-from starforge.streaming.file_ingest import LONG_FEED, read_raw, run_ingest
+from starforge.streaming.file_ingest import (
+    LONG_FEED,
+    FeedSpec,
+    read_quarantine,
+    read_raw,
+    read_refused,
+    run_ingest,
+)
 
 DAY = 86_400
 
@@ -30,7 +37,7 @@ def test_every_file_is_loaded_once(spark, tmp_path):
     landing, table, checkpoint = tmp_path / "landing", str(tmp_path / "bronze"), str(tmp_path / "checkpoint")
 
     def ingest():
-        run_ingest(spark, LONG_FEED, str(landing), table, checkpoint)
+        run_ingest(spark, LONG_FEED, str(landing), table, checkpoint, table="bronze_by_name")
 
     land(landing, "a b+c.csv", [1, 2], 10_000)
     ingest()
@@ -42,10 +49,35 @@ def test_every_file_is_loaded_once(spark, tmp_path):
     rows = read_raw(spark, LONG_FEED, table).collect()
     assert sorted(r.inspection_id for r in rows) == [1, 2, 3, 4]
     assert {r.source_file_name for r in rows} == {"a b+c.csv", "new.csv", "late.csv"}
-    TableStore(spark, str(tmp_path)).register("bronze_by_name", f"{table}/raw", "bronze", partitioned=True)
     assert spark.table("bronze_by_name").count() == 4
 
 
+def test_odd_files_and_records_are_set_aside(spark, tmp_path):
+    feed = FeedSpec("sales", ("Day", "Zip Code", "N", "Note"), ("date", None, None, None))
+    landing, table, checkpoint = tmp_path / "landing", str(tmp_path / "sales"), str(tmp_path / "checkpoint")
+    landing.mkdir()
+
+    def ingest(name, text):
+        (landing / name).write_text(text, newline="")
+        run_ingest(spark, feed, str(landing), table, checkpoint)
+
+    ingest("1.csv", '\ufeffDay,"Zip Code",N,Note\n2021-02-31,0123,7,"a, ""b""\nc"\nshort\n\n2021-03-01,1,,""\n1,2,3,4,5\n')
+    ingest("2.csv", "Day,Zip Code,N,Note\n2021-03-02,99999,many,5\n")
+    ingest("3.csv", "Day,N,Zip Code,Note\n2021-03-02,1,2,3\n")
+    ingest("4.csv", 'Day,Zip Code,N,Note,"More, or less"\n2021-03-02,1,2,3,4\n')
+    ingest("5.csv", "")
+    rows = read_raw(spark, feed, table, checkpoint)
+    assert [f.dataType.simpleString() for f in rows.schema][:4] == ["date", "string", "int", "string"]
+    assert sorted((r.zip_code, str(r.day), r.n, r.note) for r in rows.collect()) == [
+        ("0123", "None", 7, 'a, "b"\nc'), ("1", "2021-03-01", None, None), ("99999", "2021-03-02", None, "5"),
+    ]
+    odd = read_quarantine(spark, table).collect()
+    assert sorted((r.file_path, r.record_number, r.record) for r in odd) == [("/1.csv", 2, "short"), ("/1.csv", 4, "1,2,3,4,5")]
+    assert sorted((r.file_path, r.header) for r in read_refused(spark, table).collect()) == [
+        ("/3.csv", ["Day", "N", "Zip Code", "Note"]), ("/4.csv", ["Day", "Zip Code", "N", "Note", "More, or less"]),
+    ]
+
+
 def test_store_replaces_only_its_own_tables(spark, tmp_path):
     name = "someone_elses_table"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{tmp_path}/other' AS SELECT 1 AS x")
