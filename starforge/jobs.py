@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from starforge.operators.quality import all_pass
 from starforge.plans import (
+    history,
     incremental,
     integrity,
     landing,
     long_star,
     models,
+    outbreaks,
     reports,
     visits,
     wide_star,
@@ -176,6 +178,17 @@ def restaurant_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return visits.restaurant_history_scd2(_ls(spark, folder))
 
 
+def restaurant_history_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the cleaned rows into a stored history one load year after the other, and return what
+    each year inserted or changed."""
+    root = new_run_dir(spark, "restaurant_history")
+    return history.merge_by_year(_ls(spark, folder), root).changes()
+
+
+def nearby_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return outbreaks.nearby_failures(_ls(spark, folder))
+
+
 def visits_with_restaurant_version(spark: SparkSession, folder: str) -> DataFrame:
     ls = _ls(spark, folder)
     return visits.visits_with_restaurant_version(ls, visits.restaurant_history_scd2(ls))
