@@ -81,35 +81,40 @@ def prefix_and_pivots(word: str, count: np.ndarray) -> tuple[list[tuple[str, int
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, each in both directions: ``word``, ``n``, ``near`` and ``near_n``.
 
-    ``words`` holds distinct ``word`` of at least ``SHORTEST`` letters and a number ``n``. A gram
-    that an edit left alone keeps its place counted from the start or from the end of the word, so
-    words meet only under the same gram, length and place.
+    ``words`` holds distinct ``word`` of at least ``SHORTEST`` letters and a number ``n``. An edit
+    lies before or after a gram that it left alone, so the gram keeps its place from the end or
+    from the start of the word, and so do all letters on that side. Words meet only under a gram
+    together with one of its sides.
     """
     count = _gram_counts(words)
 
-    def keys(pivots: bool):
-        def run(batches):
-            for batch in batches:
-                for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
-                    row, gram, size, place = [], [], [], []
-                    for r, word in enumerate(part["word"].to_pylist()):
-                        for g, i in prefix_and_pivots(word, count)[pivots]:
-                            shifts = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)] if pivots else [(0, 0)]
-                            for longer, later in shifts:
-                                row.append(r)
-                                gram.append(g)
-                                size.append(len(word) + longer)
-                                place.append(i + later)
-                    keyed = part.take(pa.array(row, pa.int64()))
-                    columns = [*keyed.columns, pa.array(gram, pa.string()), pa.array(size, pa.int32()), pa.array(place, pa.int32())]
-                    yield pa.RecordBatch.from_arrays(columns, ["word", "n", "gram", "size", "place"])
-
-        return words.select("word", "n").mapInArrow(run, "word string, n long, gram string, size int, place int")
-
-    filed = keys(False).withColumnsRenamed({"word": "near", "n": "near_n"})
-    met = keys(True).join(filed, ["gram", "size", "place"]).filter("word != near")
-    near = met.filter(F.levenshtein("word", "near", 1) == 1)
-    ends = [F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))]
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+                row, key, is_pivot, letters = [], [], [], []
+                for r, word in enumerate(part["word"].to_pylist()):
+                    prefix, pivots = prefix_and_pivots(word, count)
+                    held = sum({1 << ord(c) % 63 for c in word})
+                    for gram in prefix:
+                        at = gram[1]
+                        key += [word[: at + 2] + ">", "<" + word[at:]]
+                        row += [r, r]
+                        is_pivot += [gram in pivots] * 2
+                        letters += [held, held]
+                keyed = part.take(pa.array(row, pa.int64()))
+                columns = [*keyed.columns, pa.array(key, pa.string()), pa.array(is_pivot, pa.bool_()), pa.array(letters, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "key", "is_pivot", "letters"])
+
+    index = words.select("word", "n").mapInArrow(run, "word string, n long, key string, is_pivot boolean, letters long")
+    index = stored(index.withColumn("size", F.length("word")), "spelling-index")
+    filed = index.select("key", *[F.col(c).alias(f"near_{c}") for c in ("word", "n", "letters", "size")])
+    # One edit changes the length by one at most, and takes and adds one letter at most.
+    alike = (F.abs(F.col("size") - F.col("near_size")) <= 1) & (
+        F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
+    )
+    met = index.filter("is_pivot").join(filed, "key").filter(alike)
+    near = met.filter(F.levenshtein("word", "near_word", 1) == 1)
+    ends = [F.struct("word", "n"), F.struct(F.col("near_word").alias("word"), F.col("near_n").alias("n"))]
     pairs = near.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")
     return pairs.select(both).select(
