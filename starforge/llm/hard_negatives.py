@@ -58,7 +58,6 @@ class Block:
         seen = np.zeros(n, bool)
         rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         depth, step = 0, FIRST_READ
-        found = [rows] * len(windows)
         while depth < n and not seen.all():
             end = min(n, depth + step)
             read = np.zeros(n, bool)
@@ -73,15 +72,15 @@ class Block:
             reached = np.where(down, self.sorted[n - end, used], self.sorted[end - 1, used])
             threshold = int(reached @ weight)
             depth, step = end, step * 2
-            open_windows = False
-            for w, (low, high) in enumerate(windows):
-                inside = np.flatnonzero((scores >= low) & (scores <= high))
-                order = np.lexsort((self.ids[rows[inside]], -scores[inside]))[:k]
-                found[w] = inside[order]
-                enough = len(order) == k and threshold < scores[inside[order[-1]]]
-                open_windows |= not enough and threshold >= low
-            if not open_windows:
+            above = scores[scores > threshold]  # no unread row comes before these
+            if all(low > threshold or np.count_nonzero((above >= low) & (above <= high)) >= k for low, high in windows):
                 break
+        order = np.lexsort((self.ids[rows], -scores))
+        rows, scores = rows[order], scores[order]
+        falling = -scores
+        first = [int(np.searchsorted(falling, -high, "left")) for _, high in windows]
+        last = [int(np.searchsorted(falling, -low, "right")) for low, _ in windows]
+        found = [slice(a, min(a + k, b)) for a, b in zip(first, last)]
         return [np.column_stack((self.ids[rows[f]], scores[f])) for f in found]
 
 
@@ -164,7 +163,7 @@ def hard_negatives(
     def window(lowest: Column, highest: Column) -> Column:
         return F.struct(lowest.cast("long").alias("low"), highest.cast("long").alias("high"))
 
-    whole = window(F.lit(-(2**63)), F.lit(2**63 - 1))
+    whole = window(F.lit(1 - 2**63), F.lit(2**63 - 1))
     closest = best_in_windows(anchors.withColumn("windows", F.array(whole)), rows, positives, same_label=True)
     score = F.col("score")
     # Rounded inwards: the window holds whole scores only.
