@@ -226,9 +226,14 @@ def restaurant_attribute_variants(spark: SparkSession, folder: str) -> DataFrame
     return reports.restaurant_attribute_variants(_ls(spark, folder))
 
 
-def latest_restaurant_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    snap = reports.latest_restaurant_snapshot(_ls(spark, folder))
-    return snap.drop("_inspection_date", "_inspection_id")
+def latest_restaurant_snapshot(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Merge the cleaned rows, in ``parts`` increments of ascending load time, into a stored table
+    with one current row per licence."""
+    current = None
+    for rows in incremental.load_increments(_ls(spark, folder), parts):
+        merged = reports.merge_snapshot(current, rows.filter(F.col("license").isNotNull()))
+        current = stored(merged, "latest_restaurant_snapshot")
+    return current.drop("_inspection_date", "_inspection_id")
 
 
 def approx_distinct_licences_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,21 +151,12 @@ def restaurant_attribute_variants(ls: DataFrame) -> DataFrame:
     )
 
 
-def latest_restaurant_snapshot(ls: DataFrame) -> DataFrame:
-    """One current row per licence: the row with the latest load, then latest inspection date
-    (NULL last), then largest ID; ties go to the smallest attribute tuple (NULL first)."""
-    attrs = ["dba_name", "aka_name", "facility_name", "risk", "address", "city", "state", "zip",
-             "latitude", "longitude"]
-    rows = ls.filter(F.col("license").isNotNull()).select("license", "load_dt", "inspection_date",
-                                                          "inspection_id", *attrs)
-    return merge_snapshot(None, rows)
-
-
 def merge_snapshot(current: DataFrame | None, increment: DataFrame) -> DataFrame:
     """Upsert an increment of rows into a per-licence snapshot.
 
-    A licence is updated only from a row that orders after its current winner; new licences are
-    inserted. The winner is an aggregate (max of the order, then min of the attributes among
+    The current row of a licence has the latest load, then the latest inspection date (NULL last),
+    then the largest ID; ties go to the smallest attributes (NULL first). A licence is updated only
+    from a row that orders after its current winner; new licences are inserted. The winner is an aggregate (max of the order, then min of the attributes among
     rows at that order), so it runs as a partial plus final aggregation per licence.
     """
     attrs = ["dba_name", "aka_name", "facility_name", "risk", "address", "city", "state", "zip",
