@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.quality import all_pass
 from starforge.plans import (
+    conformed,
     history,
     incremental,
     integrity,
@@ -21,6 +22,7 @@ from starforge.plans import (
     models,
     outbreaks,
     reports,
+    star_increments,
     visits,
     wide_star,
 )
@@ -194,6 +196,11 @@ def visits_with_restaurant_version(spark: SparkSession, folder: str) -> DataFram
     return visits.visits_with_restaurant_version(ls, visits.restaurant_history_scd2(ls))
 
 
+def time_to_failure_curves(spark: SparkSession, folder: str) -> DataFrame:
+    ls = _ls(spark, folder)
+    return visits.time_to_failure_curves(ls, visits.restaurant_history_scd2(ls))
+
+
 def inspection_result_cube(spark: SparkSession, folder: str) -> DataFrame:
     return reports.inspection_result_cube(_ls(spark, folder))
 
@@ -279,6 +286,14 @@ def conformed_inspections(spark: SparkSession, folder: str) -> DataFrame:
     return reports.conformed_inspections(_ls(spark, folder), _ws(spark, folder))
 
 
+def conformed_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one star over both feeds and return its fact table: one row per inspection."""
+    store = _store(spark, "conformed_star")
+    ls = _long_table(spark, folder, "clean_long_silver")
+    entities = stored(models.restaurant_entity_resolution(long_star.long_dim_restaurant(ls)), "entities")
+    return conformed.refresh_conformed_star(ls, entities, _ws(spark, folder), store)
+
+
 def full_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return reports.full_calendar_dimension(_ls(spark, folder), _ws(spark, folder))
 
@@ -369,6 +384,14 @@ def incremental_long_silver(spark: SparkSession, folder: str, parts: int = 3) ->
     return table.rows()
 
 
+def incremental_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring both stored stars up to date one load year after the other, and return how many rows
+    each year added to and removed from every table."""
+    raw_long, raw_wide = read_long(spark, folder), read_wide(spark, folder)
+    root = new_run_dir(spark, "incremental_stars")
+    return star_increments.apply_by_year(raw_long, raw_wide, root).changes()
+
+
 def restaurant_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     dim = long_star.long_dim_restaurant(_ls(spark, folder))
     return models.restaurant_entity_resolution(dim)
