@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -248,12 +250,15 @@ def personal_data(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
 
     def spans(text: str) -> tuple[list, list]:
         base = pattern_spans(text)
+        ordered = sorted((start, end) for _, start, end in base)
+        starts, reach = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
         more = []
         for m in _REGION.finditer(text):
             cut = lattice(text, *m.span())
             for kind, i, j in model.best(cut) if cut.spans else ():
                 a, b = cut.edges[i], cut.edges[j]
-                if all(end <= a or b <= start for _, start, end in base):
+                before = bisect_left(starts, b)
+                if not before or reach[before - 1] <= a:
                     more.append((KINDS[kind - 1], a, b))
         return base, sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1]))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.texts import (
@@ -105,8 +105,9 @@ def benchmark_hits(
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased. A hit is a run
     of ``window`` words that an item has too; an item of fewer words is searched as a whole.
     Both sides are winnowed: they keep the smallest gram hash of every window, so each shared
-    window has a fingerprint in common. Equal fingerprints are then extended to the windows
-    around them and count only where a whole window agrees. NULL and empty texts have no words.
+    window has a fingerprint in common. Document fingerprints that an item may have are extended
+    to the windows around them, and count only where a whole window agrees. NULL and empty texts
+    have no words.
     """
     items = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"))
     lengths = range(1, window)
@@ -116,27 +117,24 @@ def benchmark_hits(
 
     items = stored(_scan(items, window, list(lengths), own), "benchmark-grams")
     short = [r[0] for r in items.filter(F.col("n_words").between(1, window - 1)).select("n_words").distinct().collect()]
-    items = items.select(F.col("id").alias("item_id"), F.explode("grams").alias("i"))
-    known = hash_filter(items.select("i.gram"), "gram")
+    grams = items.select(F.col("id").alias("item_id"), F.explode("grams").alias("i"))
+    known = hash_filter(grams.select("i.gram"), "gram")
 
     def seen(grams, words, count, at, length):
         return maybe_in(known, grams)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scanned = stored(_scan(rows, window, sorted(short), seen), "document-grams")
-    pairs = scanned.select("id", F.explode("grams").alias("d")).join(
-        items, (F.col("d.gram") == F.col("i.gram")) & (F.col("d.length") == F.col("i.length"))
+    # Each window of an item counts once, however often the item repeats it.
+    wanted = grams.select("item_id", "i.length", F.explode("i.windows").alias("words")).distinct()
+    around = scanned.select("id", F.explode("grams").alias("d")).select(
+        "id", "d.start", "d.length", F.posexplode("d.windows").alias("shift", "words")
     )
-
-    def agree(mine: Column, theirs: Column) -> Column:
-        return F.when((mine == theirs) & (mine != 0), True)
-
-    same = F.zip_with("d.windows", "i.windows", agree)
+    start = F.col("start") + F.col("shift")
     hits = (
-        pairs.select("id", "item_id", "d.start", "d.length", F.posexplode(same).alias("shift", "equal"))
-        .filter("equal")
-        .select("id", "item_id", (F.col("start") + F.col("shift")).alias("start"), "length")
-        .select("id", "item_id", "start", (F.col("start") + F.col("length")).alias("end"))
+        around.filter("words <> 0")
+        .join(wanted, ["length", "words"])
+        .select("id", "item_id", start.alias("start"), (start + F.col("length")).alias("end"))
         .distinct()
     )
     return scanned.select("id", "n_words"), hits

@@ -82,3 +82,28 @@ def test_held_out_regions_and_documents(spark):
         assert base == plain_spans(text)
         assert set(base) <= set(spans) and spans == sorted(spans, key=lambda s: (pii.KINDS.index(s[0]), s[1]))
     assert pii.personal_data(df.limit(0), pii.fit([])).count() == 0
+
+
+def test_model_spans_keep_clear_of_all_pattern_spans(spark):
+    class Eager:
+        """Takes the first candidate of every region for a phone number."""
+
+        def best(self, cut):
+            return [(4, *cut.spans[0][:2])]
+
+    rnd = random.Random(8)
+    texts = [" ".join(w for _ in range(30) for w in (mention(rnd), rnd.choice(["and", "7"]))) for _ in range(40)]
+    texts.append("a@b.cd and 555 and " * 20_000)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in pii.personal_data(df, Eager()).collect():
+        base = [tuple(s) for s in r.base]
+        added = {tuple(s) for s in r.spans} - set(base)
+        if r.doc_id == 40:
+            assert len(base) == len(added) == 20_000
+            continue
+        offered = []
+        for m in pii._REGION.finditer(texts[r.doc_id]):
+            cut = pii.lattice(texts[r.doc_id], *m.span())
+            i, j = cut.spans[0][:2]
+            offered.append(("phone", cut.edges[i], cut.edges[j]))
+        assert added == {s for s in offered if all(end <= s[1] or s[2] <= start for _, start, end in base)}

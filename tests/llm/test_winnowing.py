@@ -56,3 +56,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert sorted(r.n_words for r in winnowing.contamination(docs, none).collect()) == [1, 2]
     assert winnowing.contamination(docs.limit(0), none).count() == 0
+
+
+def test_repeated_words_on_both_sides(spark):
+    docs = spark.createDataFrame([(1, "la " * 20_000), (2, "la " * 9)], "doc_id long, text string")
+    song = spark.createDataFrame([(7, "la " * 20_000)], "item_id long, text string")
+    found = winnowing.contamination(docs, song).select("doc_id", "n_hit", "items").collect()
+    assert sorted(map(tuple, found)) == [(1, 20_000, ["7"]), (2, 0, [])]
