@@ -93,7 +93,7 @@ def test_model_spans_keep_clear_of_all_pattern_spans(spark):
 
     rnd = random.Random(8)
     texts = [" ".join(w for _ in range(30) for w in (mention(rnd), rnd.choice(["and", "7"]))) for _ in range(40)]
-    texts.append("a@b.cd and 555 and " * 20_000)
+    texts.append("a@b.cd and 555 0199 and " * 20_000)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in pii.personal_data(df, Eager()).collect():
         base = [tuple(s) for s in r.base]
@@ -104,6 +104,7 @@ def test_model_spans_keep_clear_of_all_pattern_spans(spark):
         offered = []
         for m in pii._REGION.finditer(texts[r.doc_id]):
             cut = pii.lattice(texts[r.doc_id], *m.span())
-            i, j = cut.spans[0][:2]
-            offered.append(("phone", cut.edges[i], cut.edges[j]))
+            if cut.spans:
+                i, j = cut.spans[0][:2]
+                offered.append(("phone", cut.edges[i], cut.edges[j]))
         assert added == {s for s in offered if all(end <= s[1] or s[2] <= start for _, start, end in base)}
