@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starforge.operators.quality import all_pass
 from starforge.plans import (
     conformed,
+    crosswalk,
     history,
     incremental,
     integrity,
@@ -294,6 +295,11 @@ def conformed_star(spark: SparkSession, folder: str) -> DataFrame:
     return conformed.refresh_conformed_star(ls, entities, _ws(spark, folder), store)
 
 
+def violation_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    codes = _ls(spark, folder).select("violation_code", "violation_description").distinct()
+    return crosswalk.violation_crosswalk(wide_dim_violation(spark, folder), codes)
+
+
 def full_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return reports.full_calendar_dimension(_ls(spark, folder), _ws(spark, folder))
 
