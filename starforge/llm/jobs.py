@@ -39,7 +39,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of each document under a bigram model and under single-word frequencies.
+    """Log probability of each document under a trigram model and under single-word frequencies.
 
     About a fifth of the documents, chosen by a checksum of their id, are held out of training.
     """

@@ -1,45 +1,84 @@
-"""A bigram language model with modified Kneser-Ney smoothing, counted by Spark and memory-mapped
-by its workers."""
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing, counted by Spark and
+memory-mapped by its workers."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.arrays import mapped, save
-from starforge.llm.texts import WHITE_SPACE, chunks, mix, split_words, unmix
+from starforge.llm.texts import WHITE_SPACE, chunks, mix, split_words
 from starforge.session import new_run_dir
 
-#: Stands after the last word of a text and, as context, before the first one.
-END = mix(np.array([0xE0D]))[0]
-#: Keys that a task counts before it hands on their totals.
+#: Stand after the last word of a text, and before its first one.
+END, START = mix(np.array([0xE0D, 0x57A27]))
+#: Grams that a task counts before it hands on their totals.
 BUFFER = 1 << 22
+#: Bytes of text whose grams make up one range of the hash space, on average.
+RANGE_BYTES = 1 << 25
 
-_PART = "shard int, keys binary, counts binary"
-_SUMMARY = "shard int, size long, total double, ones long, twos long, threes long, fours long"
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+_PART = "shard int, keys binary, sums binary"
+_SUMMARY = "size long, vocabulary long, tokens double, total double, ones long, twos long, threes long, fours long"
+
+
+@dataclass(frozen=True)
+class Level:
+    """Totals over all grams of one length, and what smoothing takes from counts of 0, 1, 2 and more."""
+
+    total: float
+    rest: float
+    discounts: tuple[float, ...]
 
 
 @dataclass(frozen=True)
 class Model:
-    """Where the arrays lie and what is needed to use them.
+    """Where the arrays lie and the few totals needed to use them.
 
-    ``words`` arrays hold the sorted hashes of a range of words, ``pairs`` those of a range of
-    word pairs. A word's id is its place in the order of all word hashes.
+    For each length there are ``shards`` arrays with the sorted hashes of the grams in one range
+    of the hash space. ``levels[n]`` describes the grams of ``n`` words.
     """
 
     root: str
     shards: int
-    first_word: tuple[int, ...]
-    tokens: int
-    first_pair: tuple[int, ...] = ()
-    discounts: tuple[float, ...] = ()
-    lower_discounts: tuple[float, ...] = ()
-    lower_rest: float = 1.0
+    order: int
+    tokens: int = 0
+    vocabulary: int = 0
+    levels: tuple[Level | None, ...] = ()
+
+
+class _Tokens:
+    """The tokens of several texts in a row: each text's words, then ``END``."""
+
+    def __init__(self, texts: pa.Array):
+        words = split_words(texts, WHITE_SPACE, lower=True)
+        self.size = words.per_text() + 1
+        self.first = np.cumsum(self.size) - self.size
+        self.words = np.full(int(self.size.sum()), END)
+        self.words[np.arange(len(words.text)) + words.text] = words.hashes()
+
+    def after(self, of_gram: np.ndarray, of_start: np.ndarray) -> np.ndarray:
+        """For each token the value of the gram that ends right before it; ``of_start`` is that
+        of the gram before a text's first token."""
+        out = np.empty_like(of_gram)
+        out[1:] = of_gram[:-1]
+        out[self.first] = of_start
+        return out
+
+    def grams(self, order: int) -> list[tuple[np.ndarray, np.uint64]]:
+        """For each length up to ``order``: the hash of the gram that ends at each token, and that
+        of the gram before a text's first token."""
+        out = [(self.words, START)]
+        for _ in range(order - 1):
+            grams, start = out[-1]
+            longer = mix(self.after(grams, start) * _STEP + self.words)
+            out.append((longer, mix(np.array([start]) * _STEP + START)[0]))
+        return out
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -47,226 +86,182 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
-def _packed(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row per shard with its keys and counts as bytes; ``shard`` must be sorted."""
-    names, at = np.unique(shard, return_index=True)
-    ends = np.append(at[1:], len(shard))
-    return pa.RecordBatch.from_pydict(
-        {
-            "shard": names.astype(np.int32),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-        }
-    )
-
-
-def _tally(docs: DataFrame, shards: int, keys_of: Callable[[], Callable]) -> DataFrame:
-    """Count hashes over all texts: each task sends a shard's hashes and counts as one value."""
-
-    def total(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return _packed(_shard(keys, shards), keys, counts.astype(np.uint32))
-
-    def run(batches) -> Iterator[pa.RecordBatch]:
-        keys, held, size = keys_of(), [], 0
-        for batch in chunks(batches, "text"):
-            held.append(keys(_tokens(batch["text"])[0]))
-            size += len(held[-1])
-            if size >= BUFFER:
-                yield total(held)
-                held, size = [], 0
-        if held:
-            yield total(held)
-
-    return docs.select("text").mapInArrow(run, _PART)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of all texts in a row (each text's words, then ``END``), and the
-    number of tokens of each text."""
-    words = split_words(texts, WHITE_SPACE, lower=True)
-    size = words.per_text() + 1
-    tokens = np.full(int(size.sum()), END)
-    tokens[np.arange(len(words.text)) + words.text] = words.hashes()
-    return tokens, size
-
-
-def _summed(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in parts["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in parts["counts"]])
+def _summed(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and the sum of each row of ``sums`` over equal keys."""
+    if not len(keys):
+        return keys, sums
     order = np.argsort(keys)
     keys = keys[order]
     at = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[at], np.add.reduceat(counts[order], at, dtype=np.uint64)
-
-
-def _summary(shard: int, counts: np.ndarray) -> pa.Table:
-    small = {name: [int((counts == n).sum())] for n, name in enumerate(("ones", "twos", "threes", "fours"), 1)}
-    row = {"shard": pa.array([shard], pa.int32()), "size": [len(counts)], "total": [float(counts.sum())], **small}
-    return pa.table(row)
-
+    return keys[at], np.stack([np.add.reduceat(row[order], at, dtype=np.float64) for row in sums])
 
-def _write_counts(parts: DataFrame, root: str, name: str) -> list:
-    """Merge each shard's counts, write them as sorted arrays, and return a summary per shard."""
 
-    def merge(part: pa.Table) -> pa.Table:
-        shard = part["shard"][0].as_py()
-        keys, counts = _summed(part)
-        save(f"{root}/{name}-{shard}-keys.npy", keys)
-        save(f"{root}/{name}-{shard}-counts.npy", counts.astype(np.min_scalar_type(counts.max())))
-        return _summary(shard, counts)
-
-    return parts.groupBy("shard").applyInArrow(merge, _SUMMARY).collect()
+def _packed(keys: np.ndarray, sums: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard. The keys are written byte place by byte place: they are sorted, so
+    their high bytes repeat and shrink when Spark compresses the shuffle."""
+    names, at = np.unique(_shard(keys, shards), return_index=True)
+    parts = list(zip(at, np.append(at[1:], len(keys))))
+    planes = keys.view(np.uint8).reshape(-1, 8)
+    return pa.RecordBatch.from_pydict(
+        {
+            "shard": names.astype(np.int32),
+            "keys": pa.array([planes[a:b].T.tobytes() for a, b in parts], pa.binary()),
+            "sums": pa.array([sums[:, a:b].astype(np.float32).tobytes() for a, b in parts], pa.binary()),
+        }
+    )
 
 
-def _discounts(summaries: list) -> tuple[float, ...]:
-    """What modified Kneser-Ney smoothing takes from counts of 0, 1, 2 and more, from how many
-    grams were seen once to four times. Few data fall back on fixed values."""
-    n1, n2, n3, n4 = (sum(s[name] for s in summaries) for name in ("ones", "twos", "threes", "fours"))
-    if not min(n1, n2, n3, n4):
-        return (0.0, 0.5, 1.0, 1.5)
-    y = n1 / (n1 + 2 * n2)
-    raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return (0.0, *(min(max(d, 0.1), k) for k, d in enumerate(raw, 1)))
+def _unpacked(part: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    keys = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in part["keys"]]
+    sums = [np.frombuffer(x.as_buffer(), np.float32).reshape(columns, -1) for x in part["sums"]]
+    return np.ascontiguousarray(np.concatenate(keys)).view(np.uint64).ravel(), np.concatenate(sums, axis=1)
 
 
-class _Shards:
-    """The mapped arrays of all shards of one kind; a shard is opened when it is first used."""
+class _Grams:
+    """The mapped arrays of all grams of one length; a shard is opened when it is first used."""
 
-    def __init__(self, model: Model, name: str, *columns: str):
-        self.model, self.name, self.columns, self.open = model, name, columns, {}
-        self.first = model.first_word if name == "words" else model.first_pair
+    def __init__(self, model: Model, length: int):
+        self.model, self.length, self.open = model, length, {}
+        self.columns = 1 if length == model.order else 4
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.open:
-            self.open[shard] = [
-                mapped(f"{self.model.root}/{self.name}-{shard}-{column}.npy") for column in ("keys", *self.columns)
-            ]
+            base = f"{self.model.root}/{self.length}-{shard}"
+            self.open[shard] = [mapped(f"{base}-{name}.npy") for name in ("keys", "which", "values")]
         return self.open[shard]
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """For sorted hashes: their places in the order of all keys (-1: absent), and each
-        column's values (absent: 0)."""
-        place = np.full(len(hashes), -1)
-        values = [np.zeros(len(hashes)) for _ in self.columns]
-        shard = _shard(hashes, self.model.shards)
-        names, at = np.unique(shard, return_index=True)
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """A row per value and a column per hash, 0 for grams never seen. The rows are ``seen``
+        and, but for the longest grams, ``before``, ``total`` and ``taken`` (see ``_count``)."""
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        out = np.zeros((self.columns, len(hashes)))
+        names, at = np.unique(_shard(hashes, self.model.shards), return_index=True)
         for name, a, b in zip(names.tolist(), at, np.append(at[1:], len(hashes))):
-            if self.first[name] == self.first[name + 1]:
+            keys, which, values = self._arrays(name)
+            if not len(keys):
                 continue
-            keys, *columns = self._arrays(name)
             i = np.searchsorted(keys, hashes[a:b])
             i[i == len(keys)] = 0
             known = np.flatnonzero(keys[i] == hashes[a:b])
-            place[a + known] = self.first[name] + i[known]
-            for out, column in zip(values, columns):
-                out[a + known] = column[i[known]]
-        return place, values
+            out[:, order[a + known]] = values[:, which[i[known]]]
+        return out
 
 
-def _pairs(ids: np.ndarray, end: int) -> np.ndarray:
-    """A hash for each token with the one before it; one to one, so two pairs never share it."""
-    before = np.concatenate(([end], ids[:-1])).astype(np.uint64)
-    return mix(before << np.uint64(32) | ids.astype(np.uint64))
+def _count(texts: DataFrame, model: Model, length: int) -> Model:
+    """Count all grams of ``length`` words and write them as sorted arrays.
 
+    The longest grams have one value: how often they were ``seen``. Shorter ones also have the
+    number of different words ``before`` them, the ``total`` count of the grams that continue
+    them, and how much the discounts have ``taken`` from those. All three are sums over distinct
+    longer grams. Each place where a longer gram stands adds an equal share of it, so the texts
+    can be read in any order and no list of the longer grams is shuffled again.
+    """
+    shards, columns = model.shards, 1 if length == model.order else 4
+
+    def shares(tokens: _Tokens, longer: _Grams) -> tuple[np.ndarray, np.ndarray]:
+        grams = tokens.grams(length + 1)
+        keys, start = grams[length - 1]
+        found = longer.find(grams[length][0])
+        count = found[min(1, len(found) - 1)]
+        taken = np.array(model.levels[length + 1].discounts)[np.minimum(count, 3).astype(int)]
+        # A gram's continuation ends one token later; that of a text's start, at its first token.
+        following = np.stack((count, taken)) / found[0]
+        sums = np.zeros((4, len(keys) + len(tokens.first)))
+        sums[0, : len(keys)] = 1
+        sums[1, : len(keys)] = 1 / found[0]
+        sums[2:, : len(keys) - 1] = following[:, 1:]
+        sums[2:, tokens.first + tokens.size - 1] = 0
+        sums[2:, len(keys) :] = following[:, tokens.first]
+        return np.append(keys, np.full(len(tokens.first), start)), sums
 
-def _firsts(summaries: list, shards: int) -> tuple[int, ...]:
-    size = np.zeros(shards + 1, np.int64)
-    for s in summaries:
-        size[s["shard"] + 1] = s["size"]
-    return tuple(np.cumsum(size).tolist())
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        longer = _Grams(model, length + 1)
+        held, size = [], 0
+        for batch in chunks(batches, "text"):
+            tokens = _Tokens(batch["text"])
+            if length == model.order:
+                keys = tokens.grams(length)[-1][0]
+                held.append(_summed(keys, np.ones((1, len(keys)))))
+            else:
+                held.append(_summed(*shares(tokens, longer)))
+            size += len(held[-1][0])
+            if size >= BUFFER:
+                yield _packed(*_summed(*_joined(held)), shards)
+                held, size = [], 0
+        if held:
+            yield _packed(*_summed(*_joined(held)), shards)
 
+    def merge(part: pa.Table) -> pa.Table:
+        keys, sums = _summed(*_unpacked(part, columns))
+        sums[:3] = np.rint(sums[:3])
+        sums[3:] = np.round(sums[3:], 4)
+        which, values = _distinct(sums)
+        base = f"{model.root}/{length}-{part['shard'][0].as_py()}"
+        for name, array in (("keys", keys), ("which", which), ("values", values)):
+            save(f"{base}-{name}.npy", array)
+        count = sums[min(1, columns - 1)]
+        small = [int((count == n).sum()) for n in (1, 2, 3, 4)]
+        row = [int((count > 0).sum()), int((sums[0] > 0).sum()), float(sums[0].sum()), float(count.sum()), *small]
+        return pa.table({name.split()[0]: [x] for name, x in zip(_SUMMARY.split(", "), row)})
+
+    # A row without grams for every shard, so that each has its arrays.
+    none = texts.sparkSession.range(shards).select(
+        F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("sums")
+    )
+    parts = texts.mapInArrow(run, _PART).unionByName(none).groupBy("shard").applyInArrow(merge, _SUMMARY)
+    s = parts.agg(*(F.sum(name).alias(name) for name in parts.columns)).first()
+    discounts = _discounts(s["ones"], s["twos"], s["threes"], s["fours"])
+    more = s["size"] - s["ones"] - s["twos"]
+    rest = discounts[1] * s["ones"] + discounts[2] * s["twos"] + discounts[3] * more
+    level = Level(s["total"], rest / (s["total"] or 1), discounts)
+    levels = (*model.levels[:length], level, *model.levels[length + 1 :])
+    return Model(model.root, shards, model.order, int(s["tokens"]), s["vocabulary"], levels)
 
-def _write_contexts(spark: SparkSession, model: Model) -> list:
-    """For each word, from all pairs: how often it stands first (``total``), what the discounts
-    take from those pairs (``mass``), and how many words stand before it (``before``)."""
-    first = np.array(model.first_word)
-    size = np.diff(model.first_pair)
 
-    def rows(kind: str, ids: np.ndarray, total: np.ndarray, mass: np.ndarray) -> pa.RecordBatch:
-        shard = np.searchsorted(first, ids, "right") - 1
-        names, at = np.unique(shard, return_index=True)
-        parts = list(zip(names, at, np.append(at[1:], len(ids))))
-        local = (ids - first[shard]).astype(np.uint32)
-        columns = {"ids": local, "total": total.astype(np.uint64), "mass": mass.astype(np.float32)}
-        packed = {k: pa.array([v[a:b].tobytes() for _, a, b in parts], pa.binary()) for k, v in columns.items()}
-        return pa.RecordBatch.from_pydict({"shard": names.astype(np.int32), "kind": [kind] * len(names), **packed})
+def _joined(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, sums = zip(*held)
+    return np.concatenate(keys), np.concatenate(sums, axis=1)
 
-    def run(batches):
-        taken = np.array(model.discounts)
-        for shard in (s for batch in batches for s in batch["id"].to_pylist()):
-            if not size[shard]:
-                continue
-            pairs = unmix(mapped(f"{model.root}/pairs-{shard}-keys.npy"))
-            order = np.argsort(pairs)
-            counts = mapped(f"{model.root}/pairs-{shard}-counts.npy")[order]
-            before, word = pairs[order] >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
-            ids, at = np.unique(before, return_index=True)
-            mass = np.add.reduceat(taken[np.minimum(counts, 3)], at)
-            yield rows("first", ids.astype(np.int64), np.add.reduceat(counts, at, dtype=np.uint64), mass)
-            ids, contexts = np.unique(word, return_counts=True)
-            yield rows("second", ids.astype(np.int64), contexts, np.zeros(0))
 
-    def merge(part: pa.Table) -> pa.Table:
-        shard = part["shard"][0].as_py()
-        total, mass, before = (np.zeros(first[shard + 1] - first[shard]) for _ in range(3))
-        for kind, *packed in zip(*(part[c] for c in ("kind", "ids", "total", "mass"))):
-            ids, counts, taken = (
-                np.frombuffer(x.as_buffer(), t) for x, t in zip(packed, (np.uint32, np.uint64, np.float32))
-            )
-            if kind.as_py() == "first":
-                total[ids] += counts
-                mass[ids] += taken
-            else:
-                before[ids] += counts
-        for name, values in (("total", total), ("mass", mass), ("before", before)):
-            save(f"{model.root}/words-{shard}-{name}.npy", values)
-        return _summary(shard, before)
+def _distinct(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``sums``, and which of them each column is. Most grams are rare and
+    share their few values with many others, so this takes a fraction of the room."""
+    code = np.zeros(sums.shape[1], np.uint64)
+    for row in sums:
+        code = mix(code * _STEP + row.view(np.uint64))
+    _, at, which = np.unique(code, return_index=True, return_inverse=True)
+    return which.astype(np.min_scalar_type(len(at))), sums[:, at]
 
-    parts = spark.range(0, model.shards, 1, model.shards).mapInArrow(
-        run, "shard int, kind string, ids binary, total binary, mass binary"
-    )
-    return parts.groupBy("shard").applyInArrow(merge, _SUMMARY).collect()
+
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
+    """What modified Kneser-Ney smoothing takes from counts of 0, 1, 2 and more, from how many
+    grams were seen once to four times. Few data fall back on fixed values."""
+    if not min(n1, n2, n3, n4):
+        return (0.0, 0.5, 1.0, 1.5)
+    y = n1 / (n1 + 2 * n2)
+    raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return (0.0, *(min(max(d, 0.1), k) for k, d in enumerate(raw, 1)))
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count the words and word pairs of all texts and write the model under the session's
-    checkpoint folder.
+def train(docs: DataFrame, text_col: str = "text", order: int = 3) -> Model:
+    """Count the grams of up to ``order`` words (at least 2) of all texts and write the model under
+    the session's checkpoint folder.
 
     Tokens are words split at white space, A-Z lower-cased, and an end after each text; NULL and
-    empty texts have only the end. Counts are summed within each task first and then by ranges of
-    the hash space, as many as the session's shuffle partitions, so a frequent word or pair costs
-    no more than a rare one. The driver sees a few totals per range. At most 2**32 distinct words.
+    empty texts have only the end. Grams are known by 64-bit hashes, whatever their number. The
+    texts are read once per length, the longest first. Counts are summed within each task and then
+    by ranges of the hash space, whose number follows the size of the texts, so a frequent gram
+    costs no more than a rare one. The driver sees a few totals per length.
     """
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    root = new_run_dir(spark, "ngram-model")
+    if order < 2:
+        raise ValueError("order must be at least 2")
     texts = docs.select(F.col(text_col).alias("text"))
-
-    found = _write_counts(_tally(texts, shards, lambda: lambda tokens: tokens), root, "words")
-    model = Model(root, shards, _firsts(found, shards), int(sum(s["total"] for s in found)))
-    if model.first_word[-1] >= 1 << 32:
-        raise ValueError("more than 2**32 distinct words")
-    if not found:
-        return model
-
-    def by_pair():
-        words = _Shards(model, "words")
-
-        def keys(tokens: np.ndarray) -> np.ndarray:
-            distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
-            ids = words.find(distinct)[0][which]
-            return _pairs(ids[:-1], ids[-1])
-
-        return keys
-
-    found = _write_counts(_tally(texts, shards, by_pair), root, "pairs")
-    model = replace(model, first_pair=_firsts(found, shards), discounts=_discounts(found))
-    found = _write_contexts(spark, model)
-    lower = _discounts(found)
-    sizes = [sum(s[n] for s in found) for n in ("ones", "twos", "size")]
-    taken = lower[1] * sizes[0] + lower[2] * sizes[1] + lower[3] * (sizes[2] - sizes[0] - sizes[1])
-    return replace(model, lower_discounts=lower, lower_rest=taken / model.first_pair[-1])
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = Model(new_run_dir(docs.sparkSession, "ngram-model"), 1 + size // RANGE_BYTES, order, levels=(None,) * (order + 1))
+    for length in range(order, 0, -1):
+        model = _count(texts, model, length)
+    return model
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -277,43 +272,38 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     The perplexity of a text is ``10 ** (-score / n_tokens)``. A word never seen gets an equal
     share of what the discounts leave over. A NULL text is an empty one: just the end.
     """
-    vocabulary = model.first_word[-1]
-
-    def probabilities(tokens: np.ndarray, words: _Shards, pairs: _Shards) -> tuple[np.ndarray, ...]:
-        distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
-        ids, columns = words.find(distinct)
-        ids = ids[which]
-        count, total, mass, before = (c[which] for c in columns)
-        base = (count[:-1] + 0.5) / (model.tokens + 0.5 * (vocabulary + 1))
-        if not vocabulary:
-            return count[:-1], base, np.ones(len(tokens))
-        taken = np.array(model.lower_discounts)[np.minimum(before, 3).astype(int)]
-        lower = ((before - taken) / model.first_pair[-1] + model.lower_rest / (vocabulary + 1))[:-1]
-        keys = _pairs(ids[:-1], ids[-1])
-        context = np.concatenate(([len(tokens)], np.arange(len(tokens) - 1)))
-        both = np.flatnonzero((ids[:-1] >= 0) & (ids[context] >= 0))
-        both = both[np.argsort(keys[both])]
-        seen = np.zeros(len(tokens))
-        seen[both] = pairs.find(keys[both])[1][0]
-        higher = seen - np.array(model.discounts)[np.minimum(seen, 3).astype(int)]
-        total, mass = total[context], mass[context]
-        known = total > 0
-        mixed = (higher + mass * lower) / np.where(known, total, 1)
-        return count[:-1], base, np.where(known, mixed, lower)
+
+    def minus_discount(count: np.ndarray, level: Level) -> np.ndarray:
+        return count - np.array(level.discounts)[np.minimum(count, 3).astype(int)]
+
+    def probabilities(tokens: _Tokens, grams: list[_Grams]) -> tuple[np.ndarray, ...]:
+        hashes = tokens.grams(model.order)
+        found = [of.find(np.append(*pair)) for of, pair in zip(grams, hashes)]
+        seen = found[0][0, :-1]
+        base = (seen + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
+        if not model.tokens:
+            return seen, base, np.ones(len(seen))
+        level = model.levels[1]
+        full = minus_discount(found[0][1, :-1], level) / level.total + level.rest / (model.vocabulary + 1)
+        for shorter, longer, level in zip(found, found[1:], model.levels[2:]):
+            total, taken = (tokens.after(row[:-1], row[-1]) for row in shorter[2:])
+            count = longer[min(1, len(longer) - 1), :-1]
+            known = total > 0
+            mixed = (minus_discount(count, level) + taken * full) / np.where(known, total, 1)
+            full = np.where(known, mixed, full)
+        return seen, base, full
 
     def run(batches):
-        words = _Shards(model, "words", "counts", "total", "mass", "before")
-        pairs = _Shards(model, "pairs", "counts")
+        grams = [_Grams(model, n) for n in range(1, model.order + 1)]
         for batch in chunks(batches, "text"):
-            tokens, size = _tokens(batch["text"])
-            count, base, full = probabilities(tokens, words, pairs)
-            at = np.cumsum(size) - size
+            tokens = _Tokens(batch["text"])
+            seen, base, full = probabilities(tokens, grams)
             columns = {
                 "id": batch["id"],
-                "n_tokens": size,
-                "n_known": np.add.reduceat(count > 0, at, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(base), at),
-                "score": np.add.reduceat(np.log10(full), at),
+                "n_tokens": tokens.size,
+                "n_known": np.add.reduceat(seen > 0, tokens.first, dtype=np.int64),
+                "base_score": np.add.reduceat(np.log10(base), tokens.first),
+                "score": np.add.reduceat(np.log10(full), tokens.first),
             }
             yield pa.RecordBatch.from_pydict(columns)
 

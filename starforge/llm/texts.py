@@ -46,15 +46,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def unmix(x: np.ndarray) -> np.ndarray:
-    """Undo ``mix``."""
-    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
-    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
-    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return (x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))) - _STEP
-
-
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """A random code for each byte value, and the powers of the rolling hash's base.
 
