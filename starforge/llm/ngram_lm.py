@@ -23,7 +23,7 @@ BUFFER = 1 << 22
 RANGE_BYTES = 1 << 25
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_PART = "shard int, keys binary, sums binary"
+_PART = "shard int, size int, keys binary, sums binary"
 _SUMMARY = "size long, vocabulary long, tokens double, total double, ones long, twos long, threes long, fours long"
 
 
@@ -96,25 +96,39 @@ def _summed(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[at], np.stack([np.add.reduceat(row[order], at, dtype=np.float64) for row in sums])
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compress numbers byte place by byte place. Sorted hashes share their high bytes with their
+    neighbours, and most sums are the same few, so this halves what is shuffled."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return pa.compress(places.T.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(data: pa.Scalar, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    places = np.frombuffer(pa.decompress(data.as_buffer(), size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(places.reshape(width, size).T).view(kind).ravel()
+
+
 def _packed(keys: np.ndarray, sums: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard. The keys are written byte place by byte place: they are sorted, so
-    their high bytes repeat and shrink when Spark compresses the shuffle."""
+    """One row per shard with its keys and sums as bytes."""
     names, at = np.unique(_shard(keys, shards), return_index=True)
     parts = list(zip(at, np.append(at[1:], len(keys))))
-    planes = keys.view(np.uint8).reshape(-1, 8)
     return pa.RecordBatch.from_pydict(
         {
             "shard": names.astype(np.int32),
-            "keys": pa.array([planes[a:b].T.tobytes() for a, b in parts], pa.binary()),
-            "sums": pa.array([sums[:, a:b].astype(np.float32).tobytes() for a, b in parts], pa.binary()),
+            "size": pa.array([b - a for a, b in parts], pa.int32()),
+            "keys": pa.array([_squeezed(keys[a:b]) for a, b in parts], pa.binary()),
+            "sums": pa.array([_squeezed(sums[:, a:b].astype(np.float32)) for a, b in parts], pa.binary()),
         }
     )
 
 
 def _unpacked(part: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in part["keys"]]
-    sums = [np.frombuffer(x.as_buffer(), np.float32).reshape(columns, -1) for x in part["sums"]]
-    return np.ascontiguousarray(np.concatenate(keys)).view(np.uint64).ravel(), np.concatenate(sums, axis=1)
+    held = [(np.empty(0, np.uint64), np.empty((columns, 0), np.float32))]
+    for size, keys, sums in zip(part["size"].to_pylist(), part["keys"], part["sums"]):
+        if size:
+            held.append((_restored(keys, size, np.uint64), _restored(sums, size * columns, np.float32).reshape(columns, size)))
+    return _joined(held)
 
 
 class _Grams:
@@ -207,7 +221,7 @@ def _count(texts: DataFrame, model: Model, length: int) -> Model:
 
     # A row without grams for every shard, so that each has its arrays.
     none = texts.sparkSession.range(shards).select(
-        F.col("id").cast("int").alias("shard"), F.lit(b"").alias("keys"), F.lit(b"").alias("sums")
+        F.col("id").cast("int").alias("shard"), F.lit(0).alias("size"), F.lit(b"").alias("keys"), F.lit(b"").alias("sums")
     )
     parts = texts.mapInArrow(run, _PART).unionByName(none).groupBy("shard").applyInArrow(merge, _SUMMARY)
     s = parts.agg(*(F.sum(name).alias(name) for name in parts.columns)).first()
