@@ -19,7 +19,7 @@ from starforge.session import new_run_dir
 END, START = mix(np.array([0xE0D, 0x57A27]))
 #: Grams that a task counts before it hands on their totals.
 BUFFER = 1 << 22
-#: Bytes of text whose grams make up one range of the hash space, on average.
+#: Bytes of text whose grams make up one range of the hash space, at most and on average.
 RANGE_BYTES = 1 << 25
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -40,12 +40,12 @@ class Level:
 class Model:
     """Where the arrays lie and the few totals needed to use them.
 
-    For each length there are ``shards`` arrays with the sorted hashes of the grams in one range
-    of the hash space. ``levels[n]`` describes the grams of ``n`` words.
+    For each length, the sorted hashes of its grams lie in one set of arrays per value of their
+    first ``bits`` bits. ``levels[n]`` describes the grams of ``n`` words.
     """
 
     root: str
-    shards: int
+    bits: int
     order: int
     tokens: int = 0
     vocabulary: int = 0
@@ -81,9 +81,23 @@ class _Tokens:
         return out
 
 
-def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Which of ``shards`` equal ranges of the hash space each hash lies in."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Split sorted hashes by their first ``bits`` bits: that number, where its hashes begin and
+    end, and their next 48 bits.
+
+    A range holds some millions of grams at any size of the corpus, so the bits left out would
+    tell two grams apart about once in 50 million look-ups.
+    """
+    shard = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    names, at = np.unique(shard, return_index=True)
+    keys = hashes << np.uint64(bits) >> np.uint64(16)
+    for name, a, b in zip(names.tolist(), at.tolist(), [*at[1:].tolist(), len(hashes)]):
+        yield name, a, b, keys[a:b]
+
+
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first 32 and the last 16 of 48 bits."""
+    return (keys >> np.uint64(16)).astype(np.uint32), keys.astype(np.uint16)
 
 
 def _summed(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,18 +123,14 @@ def _restored(data: pa.Scalar, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(places.reshape(width, size).T).view(kind).ravel()
 
 
-def _packed(keys: np.ndarray, sums: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard with its keys and sums as bytes."""
-    names, at = np.unique(_shard(keys, shards), return_index=True)
-    parts = list(zip(at, np.append(at[1:], len(keys))))
-    return pa.RecordBatch.from_pydict(
-        {
-            "shard": names.astype(np.int32),
-            "size": pa.array([b - a for a, b in parts], pa.int32()),
-            "keys": pa.array([_squeezed(keys[a:b]) for a, b in parts], pa.binary()),
-            "sums": pa.array([_squeezed(sums[:, a:b].astype(np.float32)) for a, b in parts], pa.binary()),
-        }
-    )
+def _packed(hashes: np.ndarray, sums: np.ndarray, bits: int) -> pa.RecordBatch:
+    """One row per range of hashes with its keys and sums as bytes."""
+    rows = [
+        {"shard": shard, "size": b - a, "keys": _squeezed(keys), "sums": _squeezed(sums[:, a:b].astype(np.float32))}
+        for shard, a, b, keys in _ranges(hashes, bits)
+    ]
+    kinds = {"shard": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "sums": pa.binary()}
+    return pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
 
 def _unpacked(part: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,24 +151,27 @@ class _Grams:
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.open:
             base = f"{self.model.root}/{self.length}-{shard}"
-            self.open[shard] = [mapped(f"{base}-{name}.npy") for name in ("keys", "which", "values")]
+            self.open[shard] = [mapped(f"{base}-{name}.npy") for name in ("high", "low", "which", "values")]
         return self.open[shard]
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """A row per value and a column per hash, 0 for grams never seen. The rows are ``seen``
         and, but for the longest grams, ``before``, ``total`` and ``taken`` (see ``_count``)."""
         order = np.argsort(hashes)
-        hashes = hashes[order]
         out = np.zeros((self.columns, len(hashes)))
-        names, at = np.unique(_shard(hashes, self.model.shards), return_index=True)
-        for name, a, b in zip(names.tolist(), at, np.append(at[1:], len(hashes))):
-            keys, which, values = self._arrays(name)
-            if not len(keys):
-                continue
-            i = np.searchsorted(keys, hashes[a:b])
-            i[i == len(keys)] = 0
-            known = np.flatnonzero(keys[i] == hashes[a:b])
-            out[:, order[a + known]] = values[:, which[i[known]]]
+        for shard, a, _, keys in _ranges(hashes[order], self.model.bits):
+            high, low, which, values = self._arrays(shard)
+            first, last = _halves(keys)
+            place = np.searchsorted(high, first)
+            left = np.arange(len(keys))
+            while len(left):  # again only for the few keys whose first half others share
+                left = left[place[left] < len(high)]
+                left = left[high[place[left]] == first[left]]
+                found = low[place[left]] == last[left]
+                known = left[found]
+                out[:, order[a + known]] = values[:, which[place[known]]]
+                left = left[~found]
+                place[left] += 1
         return out
 
 
@@ -171,7 +184,7 @@ def _count(texts: DataFrame, model: Model, length: int) -> Model:
     longer grams. Each place where a longer gram stands adds an equal share of it, so the texts
     can be read in any order and no list of the longer grams is shuffled again.
     """
-    shards, columns = model.shards, 1 if length == model.order else 4
+    bits, columns = model.bits, 1 if length == model.order else 4
 
     def shares(tokens: _Tokens, longer: _Grams) -> tuple[np.ndarray, np.ndarray]:
         grams = tokens.grams(length + 1)
@@ -201,10 +214,10 @@ def _count(texts: DataFrame, model: Model, length: int) -> Model:
                 held.append(_summed(*shares(tokens, longer)))
             size += len(held[-1][0])
             if size >= BUFFER:
-                yield _packed(*_summed(*_joined(held)), shards)
+                yield _packed(*_summed(*_joined(held)), bits)
                 held, size = [], 0
         if held:
-            yield _packed(*_summed(*_joined(held)), shards)
+            yield _packed(*_summed(*_joined(held)), bits)
 
     def merge(part: pa.Table) -> pa.Table:
         keys, sums = _summed(*_unpacked(part, columns))
@@ -212,15 +225,16 @@ def _count(texts: DataFrame, model: Model, length: int) -> Model:
         sums[3:] = np.round(sums[3:], 4)
         which, values = _distinct(sums)
         base = f"{model.root}/{length}-{part['shard'][0].as_py()}"
-        for name, array in (("keys", keys), ("which", which), ("values", values)):
+        high, low = _halves(keys)
+        for name, array in (("high", high), ("low", low), ("which", which), ("values", values)):
             save(f"{base}-{name}.npy", array)
         count = sums[min(1, columns - 1)]
         small = [int((count == n).sum()) for n in (1, 2, 3, 4)]
         row = [int((count > 0).sum()), int((sums[0] > 0).sum()), float(sums[0].sum()), float(count.sum()), *small]
         return pa.table({name.split()[0]: [x] for name, x in zip(_SUMMARY.split(", "), row)})
 
-    # A row without grams for every shard, so that each has its arrays.
-    none = texts.sparkSession.range(shards).select(
+    # A row without grams for every range, so that each has its arrays.
+    none = texts.sparkSession.range(1 << bits).select(
         F.col("id").cast("int").alias("shard"), F.lit(0).alias("size"), F.lit(b"").alias("keys"), F.lit(b"").alias("sums")
     )
     parts = texts.mapInArrow(run, _PART).unionByName(none).groupBy("shard").applyInArrow(merge, _SUMMARY)
@@ -230,7 +244,7 @@ def _count(texts: DataFrame, model: Model, length: int) -> Model:
     rest = discounts[1] * s["ones"] + discounts[2] * s["twos"] + discounts[3] * more
     level = Level(s["total"], rest / (s["total"] or 1), discounts)
     levels = (*model.levels[:length], level, *model.levels[length + 1 :])
-    return Model(model.root, shards, model.order, int(s["tokens"]), s["vocabulary"], levels)
+    return Model(model.root, bits, model.order, int(s["tokens"]), s["vocabulary"], levels)
 
 
 def _joined(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -272,7 +286,8 @@ def train(docs: DataFrame, text_col: str = "text", order: int = 3) -> Model:
         raise ValueError("order must be at least 2")
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = Model(new_run_dir(docs.sparkSession, "ngram-model"), 1 + size // RANGE_BYTES, order, levels=(None,) * (order + 1))
+    bits = max(1, (size // RANGE_BYTES).bit_length())
+    model = Model(new_run_dir(docs.sparkSession, "ngram-model"), bits, order, levels=(None,) * (order + 1))
     for length in range(order, 0, -1):
         model = _count(texts, model, length)
     return model

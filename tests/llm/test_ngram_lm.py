@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from starforge.llm import ngram_lm
@@ -60,7 +61,7 @@ def test_scores_match_plain_model(spark, monkeypatch, order):
     rows += [None, "", "Upper CASE upper", "É é", "same same same", "same same same"]
     model = ngram_lm.train(spark.createDataFrame([(r, 1) for r in rows], "text string, count int"), order=order)
     plain = Plain(rows, order)
-    assert model.shards > 2
+    assert model.bits > 2
     assert (model.tokens, model.vocabulary) == (sum(plain.words.values()), len(plain.words))
     total = sum(plain.word(("aa",) * (order - 1), w) for w in [*plain.words, "never seen"])
     assert total == pytest.approx(1)
@@ -74,6 +75,16 @@ def test_scores_match_plain_model(spark, monkeypatch, order):
         assert r.score == pytest.approx(plain.text(asked[r.doc_id]), rel=1e-4)
 
 
+def test_hashes_that_share_their_first_half_are_told_apart(spark):
+    model = ngram_lm.train(spark.createDataFrame([("a b",)], "text string"))
+    grams = ngram_lm._Grams(model, model.order)
+    keys = np.array([5 << 16 | 1, 5 << 16 | 3, 5 << 16 | 4, 9 << 16], np.uint64)
+    grams.open[0] = [*ngram_lm._halves(keys), np.arange(4), np.array([[10.0, 20.0, 30.0, 40.0]])]
+    asked = np.array([5 << 16 | 4, 9 << 16 | 1, 5 << 16 | 1, 5 << 16 | 2, 5 << 16 | 3, 9 << 16, 7 << 16], np.uint64)
+    found = grams.find(asked << np.uint64(16 - model.bits))
+    assert found.tolist() == [[30, 0, 10, 0, 20, 40, 0]]
+
+
 def test_longer_context_predicts_held_out_texts_better(spark):
     rnd = random.Random(8)
 
