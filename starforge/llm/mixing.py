@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.dimensional import repeat_rows
 from starforge.session import stored
 
 #: Documents rounded in one task, and groups whose remainders meet in one task of the next level.
@@ -142,16 +143,25 @@ def mixture(
 def mixed(
     docs: DataFrame, weights: dict[str | None, float], id_col: str = "doc_id", text_col: str = "text", **options
 ) -> DataFrame:
-    """The documents themselves, each row as often as ``mixture`` takes it. Rows without an id
-    are left out. A text without words counts for no target; it is taken as often as the whole
-    part of its source's mean number of copies says."""
-    taken = mixture(docs, weights, id_col, text_col, **options).filter("copies > 0")
-    taken = taken.groupBy(F.col(id_col).alias("_id"), F.col("version").alias("_version")).agg(
-        F.max("copies").cast("int").alias("_copies")
-    )
-    same = (docs[id_col] == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_version"))
-    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-    return repeated.select(*docs.columns)
+    """The documents themselves, each as often as ``mixture`` takes it.
+
+    Rows without an id are left out. Rows with the same id and text are one document: one of them
+    is taken as often as ``mixture`` takes them together. A text without words counts for no
+    target; it is taken as often as the whole part of its source's mean number of copies says.
+    """
+    taken = mixture(docs, weights, id_col, text_col, **options).groupBy(F.col(id_col).alias("id"), "version")
+    taken = taken.agg(F.count("*").alias("rows"), F.sum("copies").alias("copies")).filter("copies > 0")
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        same = (docs[id_col] == some["id"]) & (F.xxhash64(docs[text_col]) == some["version"])
+        row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+        return docs.join(some, same).select(row, some["id"], some["version"], some["copies"])
+
+    once = rows_of(taken.filter("rows = 1"))
+    once = once.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    again = rows_of(taken.filter("rows > 1")).groupBy("id", "version")
+    again = again.agg(F.first("row").alias("row"), F.first("copies").alias("copies")).select("row", "copies")
+    return once.union(repeat_rows(again, "copies").select("row.*"))
 
 
 def cycled_weights(docs: DataFrame, source_col: str = "source", cycle: tuple[float, ...] = (1, 2, 3)) -> dict:

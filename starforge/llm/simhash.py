@@ -211,8 +211,19 @@ def near_duplicates(
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents, of each group of near duplicates only the one with the smallest id. Rows
-    without an id are kept. ``options`` are those of ``near_duplicates``."""
+    """The documents, of each group of near duplicates only the one with the smallest id.
+
+    Rows without an id are kept. Rows that share an id are one document: it stays if any of them
+    stands for its group, with the row whose text comes first (NULL last; of rows with equal
+    texts, any). ``options`` are those of ``near_duplicates``.
+    """
     groups = near_duplicates(docs, id_col, text_col, **options)
-    extra = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == F.col("_extra"), "left_anti")
+    by_id = groups.groupBy(F.col(id_col).alias("id")).agg(
+        F.count("*").alias("rows"), F.max(F.col(id_col) == F.col("component_id")).alias("stays")
+    )
+    changed = stored(by_id.filter("rows > 1 or not stays"), "near-duplicate-rows")
+    others = docs.join(changed, docs[id_col] == changed["id"], "left_anti")
+    again = changed.filter("stays")
+    rows = docs.join(again, docs[id_col] == again["id"], "left_semi")
+    first = F.min_by(F.struct(*(rows[c] for c in docs.columns)), F.struct(rows[text_col].isNull(), rows[text_col]))
+    return others.union(rows.groupBy(rows[id_col].alias("id")).agg(first.alias("row")).select("row.*"))

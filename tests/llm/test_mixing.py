@@ -45,3 +45,12 @@ def test_mixture_hits_targets_and_repeats(spark, monkeypatch):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mixture(df, mixing.cycled_weights(df)).count() == 0
+
+
+def test_repeated_rows_are_taken_as_often_as_the_mixture_says(spark):
+    rows = [(i % 40, "w " * (i % 40 + 1), "ab"[i % 2], i % 40) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    weights = mixing.cycled_weights(df)
+    want = mixing.mixture(df, weights).groupBy("doc_id").sum("copies").collect()
+    got = {r.doc_id: r["count"] for r in mixing.mixed(df, weights).groupBy("doc_id").count().collect()}
+    assert got == {i: n for i, n in want if n}

@@ -68,3 +68,13 @@ def test_links_connect_all_close_fingerprints(spark, monkeypatch, blocks_for):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(df).count() == 0 and simhash.one_per_group(df).count() == 0
+
+
+def test_rows_that_share_an_id_are_one_document(spark):
+    far = "nothing here is like any of the others at all"
+    rows = [(1, "a b c d e", 1), (1, "a b c d e", 1), (1, None, 2), (2, "a b c d e", 3), (2, "a b c d e", 3), (3, far, 4)]
+    df = spark.createDataFrame([*rows, (None, far, 5), (None, far, 5)], "doc_id long, text string, rows int")
+    kept = simhash.one_per_group(df)
+    assert kept.columns == df.columns
+    got = sorted(map(tuple, kept.collect()), key=str)
+    assert got == sorted([rows[0], rows[5], (None, far, 5), (None, far, 5)], key=str)
