@@ -12,6 +12,7 @@ from starforge.functions import (
     severity_level,
     utc_date,
 )
+from starforge.operators.cleaning import distinct_rows
 from starforge.plans.long_star import long_restaurant_key
 from starforge.plans.wide_star import slot_texts
 
@@ -414,7 +415,7 @@ def file_load_audit(
             F.min("load_dt").alias("load_dt"),
             F.count(F.lit(1)).alias("raw_rows"),
         )
-        distinct = raw.distinct().groupBy("source_file_path").agg(
+        distinct = distinct_rows(raw).groupBy("source_file_path").agg(
             F.count(F.lit(1)).alias("distinct_rows")
         )
         outcome = deduped.groupBy("source_file_path").agg(

@@ -8,11 +8,33 @@ import re
 from pyspark.sql import functions as F
 
 from starforge.functions import any_slot_matches, hash_key_composite, hash_key_filled, result_to_score
+from starforge.operators.cleaning import distinct_rows
 from starforge.operators.graph import connected_components, group_edges
 from starforge.operators.sequence import previous_in_order
 from starforge.operators.similarity import near_duplicate_pairs
 
 
+def homes_per_partition(df):
+    """The most values of ``home`` that meet in one partition."""
+    return df.groupBy(F.spark_partition_id()).agg(F.count_distinct("home").alias("n")).agg(F.max("n")).first()[0]
+
+
+def test_distinct_rows_shuffles_only_rows_that_repeat(spark):
+    once = spark.range(0, 4000, 1, 4).select("id", F.floor(F.col("id") / 1000).alias("home"))
+    copies = F.explode(F.array_repeat(F.lit(0), F.when(F.col("id") % 100 == 0, 3).otherwise(1)))
+    found = distinct_rows(once.select("*", copies.alias("copy")))
+    assert found.count() == found.distinct().count() == 4000
+    assert homes_per_partition(found.filter(F.col("id") % 100 != 0)) == 1
+
+
+def test_distinct_rows_tells_nulls_apart_by_column(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, float("nan")), (None, None, float("nan"))]
+    found = distinct_rows(spark.createDataFrame(rows, "`x.y` string, row_hash string, z double"))
+    assert sorted(map(str, found.select("`x.y`", "row_hash").collect())) == [
+        "Row(x.y='a', row_hash=None)", "Row(x.y=None, row_hash='a')", "Row(x.y=None, row_hash=None)",
+    ]
+
+
 def test_previous_in_order_matches_sorting(spark):
     rnd = random.Random(3)
     rows = set()
