@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import any_slot_matches, hash_key_composite, hash_key_filled, result_to_score
 from starforge.operators.cleaning import distinct_rows
+from starforge.operators.dimensional import repeat_rows
 from starforge.operators.graph import connected_components, group_edges
 from starforge.operators.sequence import previous_in_order
 from starforge.operators.similarity import near_duplicate_pairs
@@ -35,6 +36,12 @@ def test_distinct_rows_tells_nulls_apart_by_column(spark):
     ]
 
 
+def test_repeated_rows_stay_where_they_are(spark):
+    df = spark.range(0, 400, 1, 4).select(F.floor(F.col("id") / 100).alias("home"), F.lit(3).alias("n"))
+    found = repeat_rows(df, "n")
+    assert found.count() == 1200 and homes_per_partition(found) == 1
+
+
 def test_previous_in_order_matches_sorting(spark):
     rnd = random.Random(3)
     rows = set()
