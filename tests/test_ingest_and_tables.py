@@ -88,6 +88,7 @@ def test_store_replaces_only_its_own_tables(spark, tmp_path):
     for n in (2, 3):
         store.replace(spark.range(n), "own_table", "gold")
         assert spark.table("own_table").count() == n
+    assert all(f.endswith(".zstd.parquet") for f in spark.table("own_table").inputFiles())
 
 
 def test_counts_of_any_size_are_split(spark):
