@@ -13,6 +13,7 @@ from starforge.operators.dimensional import repeat_rows
 from starforge.operators.graph import connected_components, group_edges
 from starforge.operators.sequence import previous_in_order
 from starforge.operators.similarity import near_duplicate_pairs
+from starforge.plans.integrity import orphan_rows
 
 
 def homes_per_partition(df):
@@ -42,6 +43,16 @@ def test_repeated_rows_stay_where_they_are(spark):
     assert found.count() == 1200 and homes_per_partition(found) == 1
 
 
+def test_orphans_are_counted_per_key_before_they_are_shuffled(spark, capsys):
+    child = spark.range(0, 9000, 1, 4).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("k"))
+    found = orphan_rows(child, spark.createDataFrame([(1,)], "k long"), "k")
+    assert found.first()[0] == 6000
+    assert orphan_rows(child.filter("k = 1"), spark.range(1, 2).toDF("k"), "k").first()[0] == 0
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("partial_count(1)") == 1 and plan.index("Join") < plan.index("partial_count(1)")
+
+
 def test_previous_in_order_matches_sorting(spark):
     rnd = random.Random(3)
     rows = set()
