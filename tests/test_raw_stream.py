@@ -46,3 +46,13 @@ def test_daily_counts_keep_their_state_on_disk(spark, stream):
     got = {tuple(r) for r in raw_stream.read_daily_result_counts(spark, out).collect()}
     assert got == {(day, "PASS", 2, 4), (None, None, 1, 2)}
     assert keeps_state_on_disk(stream.offsets)
+
+
+def test_first_copies_are_told_apart_by_where_nulls_are(spark, stream):
+    one = {"inspection_id": 1, "dba_name": "a"}
+    two = {"inspection_id": 1, "new_dba_name": "a"}
+    empty = {"inspection_id": 1, "dba_name": "a", "zip": ""}
+    out = stream(raw_stream.run_first_copies, [[one, one], [two, one], [empty, two, one]])
+    got = sorted((r.load_dt.day, r.dba_name, r.new_dba_name, r.zip) for r in spark.read.parquet(out).collect())
+    assert got == [(1, "a", None, None), (2, None, "a", None), (3, "a", None, "")]
+    assert keeps_state_on_disk(stream.offsets)
