@@ -56,3 +56,14 @@ def test_first_copies_are_told_apart_by_where_nulls_are(spark, stream):
     got = sorted((r.load_dt.day, r.dba_name, r.new_dba_name, r.zip) for r in spark.read.parquet(out).collect())
     assert got == [(1, "a", None, None), (2, None, "a", None), (3, "a", None, "")]
     assert keeps_state_on_disk(stream.offsets)
+
+
+def test_an_inspection_is_alerted_once(spark, stream):
+    fail = {"inspection_id": 1, "results": "fail ", "license": "7", "dba_name": "b"}
+    renamed = fail | {"license": None, "new_dba_name": "c", "inspection_date": date(2024, 1, 1)}
+    late = {"inspection_id": 2, "results": "Pass"}
+    files = [[fail, renamed, late], [fail | {"license": "9"}], [fail, late | {"results": "FAIL"}]]
+    out = stream(raw_stream.run_fail_alerts, files)
+    got = sorted(tuple(r)[:5] for r in spark.read.parquet(out).collect())
+    assert got == [(1, datetime(2024, 1, 1), "7", "c", date(2024, 1, 1)), (2, datetime(2024, 1, 3), None, None, None)]
+    assert keeps_state_on_disk(stream.offsets)
