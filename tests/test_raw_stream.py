@@ -67,3 +67,15 @@ def test_an_inspection_is_alerted_once(spark, stream):
     got = sorted(tuple(r)[:5] for r in spark.read.parquet(out).collect())
     assert got == [(1, datetime(2024, 1, 1), "7", "c", date(2024, 1, 1)), (2, datetime(2024, 1, 3), None, None, None)]
     assert keeps_state_on_disk(stream.offsets)
+
+
+def test_the_watermark_outlives_a_restart_and_files_without_dates(spark, stream):
+    def dated(*days):
+        return [{"inspection_id": 1, "inspection_date": d} for d in days]
+
+    old, new = date(2023, 1, 5), date(2024, 1, 5)
+    files = [dated(old, new), dated(None), dated(old), dated(new, old), dated(old)]
+    out = stream(raw_stream.run_monthly_counts_with_lateness, files)
+    got = {tuple(r) for r in raw_stream.read_monthly_counts(spark, out).collect()}
+    assert got == {(2023, 1, 1, 3), (2024, 1, 2, 0)}
+    assert len(list(Path(out).glob("batch=*"))) == len(files)  # one table per file
