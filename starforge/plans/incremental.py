@@ -46,15 +46,18 @@ class IncrementalLongSilver:
         return ", ".join(f"{c} {types.get(c, 'string')}" for c in SILVER_LONG_COLUMNS)
 
     def apply(self, raw_increment: DataFrame, increment_id: str) -> None:
-        fresh = raw_increment.join(self.applied_loads(), "load_dt", "left_anti")
-        cleaned = clean_long_silver(fresh)
+        # Load times are few (one per file), so they go to the rows and not the rows to them.
+        fresh = raw_increment.join(F.broadcast(self.applied_loads()), "load_dt", "left_anti")
+        new_rows = clean_long_silver(fresh)
+        # The load time is part of a row, so only rows of these loads can be in the table already:
+        # those of an application that was interrupted before it recorded its loads.
+        loads = fresh.select(F.col("load_dt").alias("_load")).distinct()
         existing = self.rows()
-        keys = [c for c in SILVER_LONG_COLUMNS if c != "violation_score_chicago"]
-        cond = None
-        for c in keys:
-            e = cleaned[c].eqNullSafe(existing[c])
-            cond = e if cond is None else cond & e
-        new_rows = cleaned.join(existing, cond, "left_anti")
+        existing = existing.join(F.broadcast(loads), existing["load_dt"].eqNullSafe(F.col("_load")), "left_semi")
+        if not existing.isEmpty():
+            keys = [c for c in SILVER_LONG_COLUMNS if c != "violation_score_chicago"]
+            same = [new_rows[c].eqNullSafe(existing[c]) for c in keys]
+            new_rows = new_rows.join(existing, same, "left_anti")
         part = f"{increment_id}-{uuid.uuid4().hex[:12]}"
         new_rows.write.mode("overwrite").parquet(f"{self.root}/rows/increment={part}")
         fresh.select("load_dt").distinct().write.mode("append").parquet(f"{self.root}/applied_loads")
