@@ -8,7 +8,7 @@ together share one ``restaurant_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import (
@@ -18,7 +18,7 @@ from starforge.functions import (
     inspection_category,
     severity_level,
 )
-from starforge.operators.cleaning import distinct_rows
+from starforge.plans.integrity import orphan_rows
 from starforge.plans.long_star import long_restaurant_key
 from starforge.plans.wide_star import SLOTS, slot_texts, wide_restaurant_key
 from starforge.sources.tables import TableStore
@@ -35,15 +35,18 @@ REFERENCES = [
 ]
 
 
-def long_rows(ls: DataFrame, entities: DataFrame) -> DataFrame:
-    """Cleaned long rows in the common shape, one violation each. ``entities`` gives the
-    ``entity_id`` of every ``restaurant_key``."""
+def key_text(name: str) -> Column:
+    """A restaurant key as text. Until a table is written, keys are kept as bytes, half as long."""
+    return F.lower(F.hex(name)).alias(name)
+
+
+def long_rows(ls: DataFrame) -> DataFrame:
+    """Cleaned long rows in the common shape, each with the violation it cites, if any."""
     key = long_restaurant_key(F.col("license"), F.col("dba_name"), F.col("address"), F.col("zip"))
-    rows = ls.withColumn("restaurant_key", key).join(entities, "restaurant_key")
-    return rows.select(
+    return ls.select(
         F.lit("long").alias("feed"),
         F.col("inspection_id").cast("string").alias("inspection_key"),
-        F.col("entity_id").alias("restaurant_id"),
+        F.unhex(key).alias("restaurant_key"),
         F.col("dba_name").alias("restaurant_name"),
         "address",
         "zip",
@@ -51,19 +54,18 @@ def long_rows(ls: DataFrame, entities: DataFrame) -> DataFrame:
         "inspection_type",
         F.col("violation_score_chicago").alias("score"),
         "load_dt",
-        F.col("violation_code").alias("violation"),
-        "violation_description",
+        F.array_compact(F.array("violation_code")).alias("violations"),
     )
 
 
 def wide_rows(ws: DataFrame) -> DataFrame:
-    """Cleaned wide rows in the common shape, with their violation slots still side by side."""
+    """Cleaned wide rows in the common shape, each with the texts of its filled slots."""
     restaurant = wide_restaurant_key(F.col("restaurant_name"), F.col("street_address"), F.col("zip"))
     kind = F.coalesce("inspection_type", F.lit("NA"))
-    return ws.withColumn("restaurant_id", restaurant).select(
+    return ws.withColumn("restaurant_key", restaurant).select(
         F.lit("wide").alias("feed"),
-        hash_key_composite(["restaurant_id", date_key("inspection_date"), kind], "|").alias("inspection_key"),
-        "restaurant_id",
+        hash_key_composite(["restaurant_key", date_key("inspection_date"), kind], "|").alias("inspection_key"),
+        F.unhex("restaurant_key").alias("restaurant_key"),
         "restaurant_name",
         F.col("street_address").alias("address"),
         "zip",
@@ -71,58 +73,89 @@ def wide_rows(ws: DataFrame) -> DataFrame:
         "inspection_type",
         F.col("inspection_score").alias("score"),
         "load_dt",
-        *SLOTS,
+        F.array_compact(F.array(*SLOTS)).alias("violations"),
     )
 
 
-def restaurants(rows: DataFrame) -> DataFrame:
-    """One row per restaurant, with the name and address that were loaded last."""
+def with_restaurant_id(keyed: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows with the ``restaurant_id`` that ``ids`` gives their key; other keys are ids themselves."""
+    found = keyed.join(ids, ["feed", "restaurant_key"], "left")
+    return found.withColumn("restaurant_id", F.coalesce("restaurant_id", "restaurant_key"))
+
+
+def restaurants(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per restaurant, with the name and address that were loaded last. Rows are reduced to
+    one per key before they are matched with ``ids``."""
     last = F.max(F.struct("load_dt", *PLACE)).alias("last")
-    return rows.groupBy("feed", "restaurant_id").agg(last).select(
-        "feed", "restaurant_id", *[f"last.{c}" for c in PLACE]
+    keys = with_restaurant_id(rows.groupBy("feed", "restaurant_key").agg(last), ids)
+    return keys.groupBy("feed", "restaurant_id").agg(F.max("last").alias("last")).select(
+        "feed", key_text("restaurant_id"), *[f"last.{c}" for c in PLACE]
     )
 
 
-def facts(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per inspection. Where its rows disagree, each column takes its smallest value among
-    the rows loaded last."""
-    values = ["restaurant_id", "date_key", "inspection_type", "score"]
-    loads = rows.withColumn("date_key", date_key("inspection_date")).groupBy(*INSPECTION, "load_dt")
-    by_load = loads.agg(*[F.min(c).alias(c) for c in values])
-    last = by_load.groupBy(*INSPECTION).agg(F.max_by(F.struct(*values), "load_dt").alias("last"))
-    cited = links.groupBy(*INSPECTION).agg(F.count("*").alias("violations"))
-    return last.join(cited, INSPECTION, "left").select(
-        *INSPECTION, "last.*", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+def violations(ls: DataFrame, ws: DataFrame) -> DataFrame:
+    """One row per violation, with its smallest description."""
+    codes = ls.filter("violation_code IS NOT NULL").select(
+        F.lit("long").alias("feed"), F.col("violation_code").alias("violation"), "violation_description"
+    )
+    texts = slot_texts(ws).select(
+        F.lit("wide").alias("feed"), F.col("violation_desc").alias("violation"),
+        F.col("violation_desc").alias("violation_description"),
+    )
+    described = codes.unionByName(texts).groupBy("feed", "violation").agg(
+        F.min("violation_description").alias("violation_description")
+    )
+    return described.withColumn("severity_level", severity_level(F.col("violation_description")))
+
+
+def inspections(rows: DataFrame) -> DataFrame:
+    """One row per inspection, with its distinct violations and restaurant keys. Where its rows
+    disagree, each other column takes its smallest value among the rows loaded last."""
+    values = ["restaurant_key", "date_key", "inspection_type", "score"]
+    versions = F.collect_set(F.struct("load_dt", *values)).alias("versions")
+    violations = F.array_distinct(F.flatten(F.collect_set("violations"))).alias("violations")
+    merged = rows.withColumn("date_key", date_key("inspection_date")).groupBy(*INSPECTION).agg(versions, violations)
+    newest = F.array_max("versions")["load_dt"]
+    last = merged.withColumn("last", F.filter("versions", lambda v: v["load_dt"] == newest))
+    return last.select(
+        *INSPECTION,
+        F.array_distinct(F.col("last.restaurant_key")).alias("restaurant_keys"),
+        *[F.array_min(F.col(f"last.{c}")).alias(c) for c in values[1:]],
+        "violations",
     )
 
 
+def facts(merged: DataFrame, ids: DataFrame) -> DataFrame:
+    """Merged inspections with the smallest ``restaurant_id`` of their restaurant keys."""
+    values = ["date_key", "inspection_type", "score", "violations"]
+    keyed = merged.withColumn("violations", F.size("violations").cast("bigint")).select(
+        *INSPECTION, F.explode("restaurant_keys").alias("restaurant_key"), *values
+    )
+    return with_restaurant_id(keyed, ids).groupBy(*INSPECTION).agg(
+        F.min("restaurant_id").alias("restaurant_id"), *[F.first(c).alias(c) for c in values]
+    ).withColumn("restaurant_id", key_text("restaurant_id"))
+
+
 def missing_keys(store: TableStore) -> dict[str, int]:
     """For every reference of the star, how many child rows have no parent."""
     return {
-        f"{child} -> {parent}": store.read(child).join(store.read(parent), keys, "left_anti").count()
+        f"{child} -> {parent}": orphan_rows(store.read(child), store.read(parent), *keys).first()[0]
         for child, keys, parent in REFERENCES
     }
 
 
 def refresh_conformed_star(ls: DataFrame, entities: DataFrame, ws: DataFrame, store: TableStore) -> DataFrame:
-    """Write four dimensions, the bridge and the fact table, and return the last.
+    """Write four dimensions, the bridge and the fact table, and return the last. ``entities`` gives
+    the ``entity_id`` of every ``restaurant_key`` of the long feed.
 
+    Rows are merged by inspection once, and the bridge and the fact table are both made from that.
     Raises ``ValueError`` if a key of the fact or bridge table is missing in its dimension.
     """
-    long_part, wide_part = long_rows(ls, entities), wide_rows(ws)
-    common = [*INSPECTION, "restaurant_id", *PLACE, "inspection_date", "inspection_type", "score", "load_dt"]
-    rows = store.replace(
-        distinct_rows(long_part.select(*common).unionByName(wide_part.select(*common))),
-        "conformed_rows", "silver",
-    )
-    texts = slot_texts(wide_part, INSPECTION)
-    cited = long_part.filter("violation IS NOT NULL").select(*INSPECTION, "violation", "violation_description")
-    cited = store.replace(
-        distinct_rows(cited.unionByName(texts.select(
-            *INSPECTION, F.col("violation_desc").alias("violation"),
-            F.col("violation_desc").alias("violation_description"),
-        ))),
-        "conformed_citations", "silver",
+    rows = long_rows(ls).unionByName(wide_rows(ws))
+    ids = entities.select(
+        F.lit("long").alias("feed"),
+        F.unhex("restaurant_key").alias("restaurant_key"),
+        F.unhex("entity_id").alias("restaurant_id"),
     )
 
     dates = rows.select("inspection_date").distinct()
@@ -131,15 +164,13 @@ def refresh_conformed_star(ls: DataFrame, entities: DataFrame, ws: DataFrame, st
     kinds = rows.select("inspection_type").distinct()
     category = inspection_category(F.col("inspection_type"))
     store.replace(kinds.withColumn("inspection_category", category), "conformed_inspection_type", "gold")
-    store.replace(restaurants(rows), "conformed_restaurant", "gold")
-    violations = cited.groupBy("feed", "violation").agg(
-        F.min("violation_description").alias("violation_description")
-    )
-    severity = severity_level(F.col("violation_description"))
-    store.replace(violations.withColumn("severity_level", severity), "conformed_violation", "gold")
+    store.replace(restaurants(rows, ids), "conformed_restaurant", "gold")
+    store.replace(violations(ls, ws), "conformed_violation", "gold")
 
-    links = store.replace(cited.select(*INSPECTION, "violation").distinct(), "conformed_bridge", "gold")
-    fact = store.replace(facts(rows, links), "conformed_fact", "gold")
+    merged = store.replace(inspections(rows), "conformed_rows", "silver")
+    links = merged.select(*INSPECTION, F.explode("violations").alias("violation"))
+    store.replace(links, "conformed_bridge", "gold")
+    fact = store.replace(facts(merged, ids), "conformed_fact", "gold")
     orphans = {reference: n for reference, n in missing_keys(store).items() if n}
     if orphans:
         raise ValueError(f"rows without a parent: {orphans}")

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from starforge.plans.conformed import missing_keys, refresh_conformed_star
+from starforge.plans.conformed import facts, inspections, long_rows, missing_keys, refresh_conformed_star
 from starforge.plans.long_star import SILVER_LONG_COLUMNS, long_dim_restaurant
 from starforge.plans.models import restaurant_entity_resolution
 from starforge.plans.wide_star import SILVER_WIDE_COLUMNS
@@ -58,3 +58,18 @@ def test_every_inspection_and_restaurant_counts_once(spark, tmp_path):
     lost = store.read("conformed_restaurant").filter(F.col("feed") == "long").collect()
     store.replace(spark.createDataFrame(lost), "conformed_restaurant", "gold")
     assert missing_keys(store)["conformed_fact -> conformed_restaurant"] == 2
+
+
+def test_restaurants_are_matched_after_rows_are_merged(spark):
+    ls = table(spark, SILVER_LONG_COLUMNS, [
+        LONG | {"violation_code": code, "dba_name": name} for code in "345" for name in ("Café", "Cafe")
+    ])
+    merged = inspections(long_rows(ls))
+    row = merged.first()
+    assert merged.count() == 1 and len(row.restaurant_keys) == 2 and sorted(row.violations) == ["3", "4", "5"]
+    # Only one of the two names has an entity; the inspection is kept once all the same.
+    ids = spark.createDataFrame(
+        [("long", bytes(row.restaurant_keys[0]), bytes(32))], "feed string, restaurant_key binary, restaurant_id binary"
+    )
+    fact = facts(merged, ids).collect()
+    assert [(r.restaurant_id, r.violations) for r in fact] == [("0" * 64, 3)]
