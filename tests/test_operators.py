@@ -13,7 +13,7 @@ from starforge.operators.dimensional import repeat_rows
 from starforge.operators.graph import connected_components, group_edges
 from starforge.operators.sequence import previous_in_order
 from starforge.operators.similarity import near_duplicate_pairs
-from starforge.plans.integrity import orphan_rows
+from starforge.plans.integrity import duplicate_fact_keys, orphan_rows
 
 
 def homes_per_partition(df):
@@ -157,3 +157,15 @@ def test_any_slot_matches_three_valued(spark):
     )
     got = [r[0] for r in df.select(any_slot_matches([F.col("s1"), F.col("s2")], "(?i)urgent|critical")).collect()]
     assert got == [True, False, None]
+
+
+def test_duplicate_fact_keys_shuffles_keys_as_bytes(spark, capsys):
+    a, b, c = (digit * 64 for digit in "abc")
+    fact = spark.createDataFrame(
+        [(a, b), (a, b), (a, c), (b, a), (None, a), (None, None)], "inspection_fact_key string, restaurant_key string"
+    )
+    found = duplicate_fact_keys({"long": fact})
+    assert {tuple(r) for r in found.collect()} == {("long", a, 3, 2), ("long", None, 2, 1)}
+    found.explain()
+    below = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "unhex(inspection_fact_key" in below and "unhex(restaurant_key" in below
